@@ -109,7 +109,8 @@ def history_over_runs(states: DataFrame, key: str, columns: list[str],
         present = states.where(F.col("_present"))
         prev = [F.lag(c).over(w) for c in tracked]
         first = F.lag("_run").over(w).isNull()
-        bounds = present.select("*", (first | ~_same(cur, prev)).alias("_opens"))
+        bounds = (present.select("*", (first | ~_same(cur, prev)).alias("_opens"))
+                         .where(F.col("_opens")))
     nxt = F.lead("_run").over(Window.partitionBy(key).orderBy("_run"))
     versions = (bounds.withColumn("_next", nxt)
                       .where(F.col("_opens"))

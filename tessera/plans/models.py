@@ -52,8 +52,12 @@ def first_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_fact(current_orders: DataFrame, customers: DataFrame, lines: DataFrame,
-               tiers: tuple = DEFAULT_TIERS) -> DataFrame:
-    """One row per current order with customer, tier, repeat flag and line totals."""
+               tiers: tuple = DEFAULT_TIERS, all_orders: DataFrame | None = None) -> DataFrame:
+    """One row per current order with customer, tier, repeat flag and line totals.
+
+    ``all_orders`` (default: ``current_orders``) are the orders the repeat
+    flag looks at, so a subset of orders can be rebuilt on its own.
+    """
     lo, hi = tiers
     cust = customers.select("customer_id",
                             F.col("full_name").alias("customer_name"),
@@ -68,7 +72,8 @@ def order_fact(current_orders: DataFrame, customers: DataFrame, lines: DataFrame
                   F.datediff(F.to_date("updated_at"), F.col("order_date")))
     return (current_orders
             .join(cust, "customer_id", "left")
-            .join(first_orders(current_orders), "order_id", "left")
+            .join(first_orders(current_orders if all_orders is None else all_orders),
+                  "order_id", "left")
             .join(aggs, "order_id", "left")
             .select("order_id", "customer_id", "customer_name", "customer_email",
                     "customer_country",
