@@ -106,14 +106,31 @@ def typed_events(raw: DataFrame, spec: TableSpec, keep: list[str] | None = None,
 
     Output: the table's columns, the envelope columns in ``keep`` (default
     ``_op, _commit_ts, _seq, _loaded_at, _source_db``) and, unless
-    ``valid_only``, an array ``_bad`` of fields that failed to cast.
+    ``valid_only``, an array ``_bad`` of fields that failed to cast.  The
+    table-name predicate reaches the scan; each remaining payload is parsed
+    once and routing by shape, casts and checks read the parsed map.
     """
     keep = keep or ["_op", "_commit_ts", "_seq", "_loaded_at", "_source_db"]
-    events = select_table(raw, spec).withColumn("_p", payload_struct(spec))
-    cols = typed_columns(spec) + [F.col(c) for c in keep]
+    named = F.col("_table") == F.lit(spec.source_table)
+    parsed = parse_once(raw.where(named | F.col("_table").isNull()))
+    m = F.col("_m")
+    shape = reduce(lambda a, b: a & b, [m.getItem(f).isNotNull() for f in spec.routing])
+    events = parsed.where(named | (F.col("_table").isNull() & shape))
+    cols = []
+    checks = []
+    for f in spec.fields:
+        text = m.getItem(f.source)
+        if f.dtype == "string":
+            cols.append(text.alias(f.column))
+            continue
+        cols.append(text.try_cast(f.dtype).alias(f.column))
+        checks.append(F.when(text.isNotNull() & text.try_cast(f.dtype).isNull(),
+                             F.lit(f.source)))
+    bad = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+    cols += [F.col(c) for c in keep]
     if valid_only:
-        return events.where(F.size(cast_failures(spec)) == 0).select(*cols)
-    return events.select(*cols, cast_failures(spec).alias("_bad"))
+        return events.where(F.size(bad) == 0).select(*cols)
+    return events.select(*cols, bad.alias("_bad"))
 
 
 def rejects(raw: DataFrame) -> DataFrame:
@@ -147,3 +164,48 @@ def rejects(raw: DataFrame) -> DataFrame:
                                          .otherwise(F.lit("unroutable"))))
     return out.select("v", "_op", "_commit_ts", "_seq", "_loaded_at", "_file",
                       "source_table", "reason", "field")
+
+
+def parse_once(rows: DataFrame, v: str = "v") -> DataFrame:
+    """Add ``_m``, the payload parsed into a map of field text, exactly once.
+
+    The parse is produced by a generator (``inline`` of a one-element array),
+    which predicates cannot be pushed through; otherwise the optimizer would
+    substitute the parse into every later filter expression that reads it.
+    """
+    cols = [F.col(c) for c in rows.columns]
+    one = F.array(F.struct(F.from_json(F.col(v), "map<string,string>").alias("_m")))
+    return rows.select(*cols, F.inline(one))
+
+
+def routed_valid(raw: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
+    """Raw rows of the given tables that route and cast, with source_table and key_id.
+
+    The table-name predicate reaches the Parquet scan.  Each remaining row's
+    payload is parsed once, into a map of field text; routing by shape, the
+    key and the cast checks all read that map.
+    """
+    names = [s.source_table for s in specs]
+    rows = raw.where(F.col("_table").isin(names) | F.col("_table").isNull())
+    m = F.col("_m")
+    by_shape = None
+    for s in SPECS:
+        cond = reduce(lambda a, b: a & b, [m.getItem(f).isNotNull() for f in s.routing])
+        by_shape = F.when(cond, F.lit(s.source_table)) if by_shape is None \
+            else by_shape.when(cond, F.lit(s.source_table))
+    table = F.when(F.col("_table").isNotNull(), F.col("_table")).otherwise(by_shape)
+    key = None
+    valid = None
+    for s in specs:
+        cond = F.col("source_table") == F.lit(s.source_table)
+        k = m.getItem(s.key_source).try_cast("bigint")
+        checks = [m.getItem(f.source).isNull() | m.getItem(f.source).try_cast(f.dtype).isNotNull()
+                  for f in s.fields if f.dtype != "string"]
+        ok = reduce(lambda a, b: a & b, checks) if checks else F.lit(True)
+        key = F.when(cond, k) if key is None else key.when(cond, k)
+        valid = F.when(cond, ok) if valid is None else valid.when(cond, ok)
+    parsed = parse_once(rows)
+    routed = parsed.withColumn("source_table", table).where(F.col("source_table").isin(names))
+    return (routed.withColumn("key_id", key)
+                  .where(valid.otherwise(F.lit(False)))
+                  .drop("_m"))

@@ -28,6 +28,40 @@ def bronze_from_raw(raw: DataFrame, table: str | TableSpec) -> DataFrame:
     return state.select(*s.columns, *BRONZE_META)
 
 
+class BronzeSet:
+    """Several bronze tables built from one scan and one shuffle of the raw log.
+
+    Valid events of all the tables are reduced to the latest event per
+    (table, key) in a single aggregate, keeping the raw payload text; each
+    table then parses only its winning payloads.  Every table read from the
+    set shares that aggregate, so Spark reuses its exchange instead of
+    scanning and shuffling the raw log once per table.
+    """
+
+    def __init__(self, raw: DataFrame, names: list[str]):
+        self.specs = tuple(spec(n) for n in names)
+        packed = F.struct(*[F.col(c) for c in EVENT_ORDER + ["v", "_op", "_source_db"]])
+        # The table name is also kept as an aggregate output (``_t``): a filter
+        # on it stays above the aggregate, so every table read from the set
+        # shares one exchange instead of each pushing its own filter below.
+        self.winners = (routing.routed_valid(raw, self.specs)
+                        .groupBy("source_table", "key_id")
+                        .agg(F.max(packed).alias("_w"), F.max("source_table").alias("_t")))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        s = spec(name)
+        rows = self.winners.where((F.col("_t") == F.lit(s.source_table))
+                                  & merge.not_delete("_w._op"))
+        parsed = rows.select(F.col("_w").alias("_w"),
+                             routing.payload_struct(s, "_w.v").alias("_p"))
+        meta = [F.col("_w").getField(c).alias(c) for c in BRONZE_META]
+        return parsed.select(*routing.typed_columns(s), *meta)
+
+
+def bronze_set(raw: DataFrame, *names: str) -> BronzeSet:
+    return BronzeSet(raw, list(names))
+
+
 def bronze_events(raw: DataFrame, table: str | TableSpec) -> DataFrame:
     """Valid typed events of one table (the bronze merge's input)."""
     s = table if isinstance(table, TableSpec) else spec(table)
