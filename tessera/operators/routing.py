@@ -178,6 +178,31 @@ def parse_once(rows: DataFrame, v: str = "v") -> DataFrame:
     return rows.select(*cols, F.inline(one))
 
 
+def fails_to_cast(specs: tuple[TableSpec, ...], parsed: str = "_m",
+                  source_table: str = "source_table") -> Column:
+    """True when some present, non-null payload field fails to cast to its type.
+
+    One test per (field name, type), limited to the tables that declare the
+    field, so a field shared by several tables is cast once and fields a
+    table does not declare are ignored.
+    """
+    owners: dict[tuple[str, str], list[str]] = {}
+    for s in specs:
+        for f in s.fields:
+            if f.dtype != "string":
+                owners.setdefault((f.source, f.dtype), []).append(s.source_table)
+    # A CASE chain rather than one long OR: Spark splits a large CASE into
+    # separate generated methods, which keeps each one small enough to be
+    # compiled by the JIT.
+    expr = None
+    for (name, dtype), tables in owners.items():
+        text = F.col(parsed).getItem(name)
+        test = (F.col(source_table).isin(tables) & text.isNotNull()
+                & text.try_cast(dtype).isNull())
+        expr = F.when(test, F.lit(True)) if expr is None else expr.when(test, F.lit(True))
+    return F.lit(False) if expr is None else expr.otherwise(F.lit(False))
+
+
 def routed_valid(raw: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
     """Raw rows of the given tables that route and cast, with source_table and key_id.
 
@@ -195,17 +220,13 @@ def routed_valid(raw: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
             else by_shape.when(cond, F.lit(s.source_table))
     table = F.when(F.col("_table").isNotNull(), F.col("_table")).otherwise(by_shape)
     key = None
-    valid = None
     for s in specs:
         cond = F.col("source_table") == F.lit(s.source_table)
         k = m.getItem(s.key_source).try_cast("bigint")
-        checks = [m.getItem(f.source).isNull() | m.getItem(f.source).try_cast(f.dtype).isNotNull()
-                  for f in s.fields if f.dtype != "string"]
-        ok = reduce(lambda a, b: a & b, checks) if checks else F.lit(True)
         key = F.when(cond, k) if key is None else key.when(cond, k)
-        valid = F.when(cond, ok) if valid is None else valid.when(cond, ok)
+    valid = ~fails_to_cast(specs)
     parsed = parse_once(rows)
     routed = parsed.withColumn("source_table", table).where(F.col("source_table").isin(names))
     return (routed.withColumn("key_id", key)
-                  .where(valid.otherwise(F.lit(False)))
+                  .where(valid)
                   .drop("_m"))

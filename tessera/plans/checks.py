@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tessera.operators import history
 from tessera.operators.quality import (duplicates, not_accepted, null_counts, orphans,
                                        union_all)
-from tessera.plans.bronze import bronze_from_raw
+from tessera.operators.merge import not_delete
+from tessera.operators.quality import status_expr
+from tessera.operators.routing import parse_once
+from tessera.plans.bronze import BronzeSet, bronze_from_raw
 from tessera.plans.lake import silver
 from tessera.plans.models import open_orders
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
@@ -42,42 +45,148 @@ def bronze_tables(raw: DataFrame, names: list[str] | None = None) -> dict[str, D
     return {n: bronze_from_raw(raw, n) for n in (names or BRONZE_TABLES)}
 
 
-def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for name, df in tables.items():
-        s = spec(name)
-        required = [c for c in s.columns if c not in s.optional]
-        sev = WARN_ONLY.get(name, {})
-        cols = required + [c for c in sev if c not in required]
-        parts.append(null_counts(df, name, cols, sev))
-    return union_all(parts)
-
-
-def unique_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([duplicates(tables[t], t, c) for t, c in UNIQUE_RULES])
-
+# ------------------------------------------------- single-pass table checks
+#
+# All bronze tables come from one shared aggregate of the raw log
+# (:class:`BronzeSet`); each current row's payload is parsed once, and the
+# checks read facts exploded from it: per-column null flags, business codes,
+# and (table, key) pairs as parent and as child.  Each check is then one small
+# aggregation, and hot keys collapse to one count row per key.
+
+def current_rows(raw: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Every current bronze row of the tables: table name, key and parsed payload."""
+    names = names or BRONZE_TABLES
+    b = BronzeSet(raw, names)
+    live = b.winners.where(not_delete("_w._op")).select(
+        F.col("_t").alias("source_table"), "key_id", F.col("_w.v").alias("v"))
+    return parse_once(live)
+
+
+def _by_table(names: list[str], build) -> F.Column:
+    expr = None
+    for n in names:
+        s = spec(n)
+        value = build(s)
+        cond = F.col("source_table") == F.lit(s.source_table)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
+def _field_text(s, column: str) -> F.Column:
+    f = next(f for f in s.fields if f.column == column)
+    return F.col("_m").getItem(f.source)
+
+
+def _rules_frame(spark, rows, schema):
+    return spark.createDataFrame(rows, schema)
+
+
+def not_null_rules(names: list[str]) -> list[tuple[str, str, str]]:
+    rules = []
+    for n in names:
+        s = spec(n)
+        sev = WARN_ONLY.get(n, {})
+        for c in s.columns:
+            if c not in s.optional:
+                rules.append((n, c, "error"))
+        for c, level in sev.items():
+            rules.append((n, c, level))
+    return rules
+
+
+def not_null_report(rows: DataFrame, names: list[str] | None = None) -> DataFrame:
+    names = names or BRONZE_TABLES
+    rules = not_null_rules(names)
+
+    def flags(s):
+        cols = [c for t, c, _ in rules if t == s.name]
+        return F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                  (F.col("key_id").isNull() if c == s.key
+                                   else _field_text(s, c).isNull()).alias("is_null"))
+                         for c in cols])
+    facts = rows.select(F.col("source_table"), F.explode(_by_table(names, flags)).alias("_f"))
+    counts = (facts.groupBy("source_table", F.col("_f.column_name").alias("column_name"))
+                   .agg(F.count_if(F.col("_f.is_null")).alias("failures")))
+    spark = rows.sparkSession
+    rule_df = _rules_frame(spark, [(t, spec(t).source_table, c, sev) for t, c, sev in rules],
+                           "table_name string, source_table string, column_name string, "
+                           "severity string")
+    out = rule_df.join(counts, ["source_table", "column_name"], "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    return out.select("table_name", "column_name", failures.alias("failures"), "severity",
+                      status_expr(failures, F.col("severity")).alias("status"))
+
+
+def unique_report(rows: DataFrame) -> DataFrame:
+    names = sorted({t for t, _ in UNIQUE_RULES})
+
+    def codes(s):
+        cols = [c for t, c in UNIQUE_RULES if t == s.name]
+        return F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                  _field_text(s, c).alias("value")) for c in cols])
+    facts = (rows.where(F.col("source_table").isin([spec(n).source_table for n in names]))
+                 .select("source_table", F.explode(_by_table(names, codes)).alias("_c"))
+                 .where(F.col("_c.value").isNotNull()))
+    repeated = (facts.groupBy("source_table", F.col("_c.column_name").alias("column_name"),
+                              F.col("_c.value").alias("value"))
+                     .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    per_rule = repeated.groupBy("source_table", "column_name").agg(
+        F.count(F.lit(1)).alias("duplicate_values"), F.sum("_n").alias("rows_involved"))
+    rule_df = _rules_frame(rows.sparkSession,
+                           [(t, spec(t).source_table, c) for t, c in UNIQUE_RULES],
+                           "table_name string, source_table string, column_name string")
+    out = rule_df.join(per_rule, ["source_table", "column_name"], "left")
+    dup = F.coalesce(F.col("duplicate_values"), F.lit(0)).cast("bigint")
+    return out.select("table_name", "column_name", dup.alias("duplicate_values"),
+                      F.coalesce(F.col("rows_involved"), F.lit(0)).cast("bigint")
+                      .alias("rows_involved"),
+                      F.when(dup == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+
+
+def relationship_report(rows: DataFrame) -> DataFrame:
+    names = sorted({c for c, _, _ in RELATIONSHIP_RULES} | {p for _, _, p in RELATIONSHIP_RULES})
 
-def relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([orphans(tables[c], c, col, tables[p], p, spec(p).key)
-                      for c, col, p in RELATIONSHIP_RULES])
+    def refs(s):
+        entries = [F.struct(F.lit(s.name).alias("parent"), F.col("key_id").alias("key"),
+                            F.lit(None).cast("int").alias("rule"))]
+        for i, (c, col, p) in enumerate(RELATIONSHIP_RULES):
+            if c == s.name:
+                entries.append(F.struct(F.lit(p).alias("parent"),
+                                        _field_text(s, col).try_cast("bigint").alias("key"),
+                                        F.lit(i).alias("rule")))
+        return F.array(*entries)
+    facts = (rows.select(F.explode(_by_table(names, refs)).alias("_r"))
+                 .select("_r.*").where(F.col("key").isNotNull()))
+    per_key = facts.groupBy("parent", "key", "rule").agg(F.count(F.lit(1)).alias("_n"))
+    parents = per_key.where(F.col("rule").isNull()).select("parent", "key")
+    orphan_counts = (per_key.where(F.col("rule").isNotNull())
+                     .join(parents, ["parent", "key"], "left_anti")
+                     .groupBy("rule").agg(F.sum("_n").alias("orphans")))
+    rule_df = _rules_frame(rows.sparkSession,
+                           [(i, c, col, p) for i, (c, col, p) in enumerate(RELATIONSHIP_RULES)],
+                           "rule int, child_table string, child_column string, "
+                           "parent_table string")
+    out = rule_df.join(orphan_counts, "rule", "left")
+    n = F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint")
+    return out.select("child_table", "child_column", "parent_table", n.alias("orphans"),
+                      F.when(n == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
 
 
 def not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of every required bronze column; email only warns."""
-    return not_null_report(bronze_tables(read_raw(spark, tables_dir)))
+    return not_null_report(current_rows(read_raw(spark, tables_dir)))
 
 
 def unique_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated business codes across the bronze tables."""
-    raw = read_raw(spark, tables_dir)
-    return unique_report(bronze_tables(raw, sorted({t for t, _ in UNIQUE_RULES})))
+    names = sorted({t for t, _ in UNIQUE_RULES})
+    return unique_report(current_rows(read_raw(spark, tables_dir), names))
 
 
 def relationship_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan child rows for every foreign key of the bronze tables."""
-    raw = read_raw(spark, tables_dir)
     names = sorted({c for c, _, _ in RELATIONSHIP_RULES} | {p for _, _, p in RELATIONSHIP_RULES})
-    return relationship_report(bronze_tables(raw, names))
+    return relationship_report(current_rows(read_raw(spark, tables_dir), names))
 
 
 def accepted_values_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,9 +272,8 @@ def enforce_checks(summary: DataFrame) -> None:
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data test of the run, with a pass/fail summary row."""
-    tables = bronze_tables(read_raw(spark, tables_dir))
-    return run_summary(not_null_report(tables), unique_report(tables),
-                       relationship_report(tables))
+    rows = current_rows(read_raw(spark, tables_dir))
+    return run_summary(not_null_report(rows), unique_report(rows), relationship_report(rows))
 
 
 # -------------------------------------------------------------- row counts
@@ -173,7 +281,21 @@ def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
              for name, df in tables.items()]
-    report = union_all(parts)
+    return _count_status(union_all(parts))
+
+
+def table_row_counts(rows: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Row count per bronze table from the shared current rows (zero when empty)."""
+    names = names or BRONZE_TABLES
+    counts = rows.groupBy("source_table").agg(F.count(F.lit(1)).alias("row_count"))
+    all_tables = _rules_frame(rows.sparkSession, [(n, spec(n).source_table) for n in names],
+                              "table_name string, source_table string")
+    report = all_tables.join(counts, "source_table", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+    return _count_status(report)
+
+
+def _count_status(report: DataFrame) -> DataFrame:
     return report.select("table_name", "row_count",
                          F.when(F.col("row_count") > 0, F.lit("PASS"))
                           .otherwise(F.lit("WARN: empty")).alias("status")) \
@@ -182,7 +304,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def row_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every bronze table, sorted by name."""
-    return row_counts(bronze_tables(read_raw(spark, tables_dir)))
+    return table_row_counts(current_rows(read_raw(spark, tables_dir)))
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import history
-from tessera.plans.bronze import bronze_from_raw
+from tessera.operators import history, routing
 from tessera.plans.models import order_fact
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
-from tessera.plans.staging import stage_order_items
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_raw
+from tessera.specs import spec
 
 LINE_COMPARED = ["order_id", "quantity", "line_total"]
 
@@ -47,36 +46,67 @@ def merge_on_key(state: DataFrame | None, rows: DataFrame, key: str) -> DataFram
     return state.join(rows.select(key), key, "left_anti").unionByName(rows)
 
 
+def line_states(raw: DataFrame, runs: list[_dt.datetime]) -> DataFrame:
+    """Every order line's staged state at each run where it changed.
+
+    One pass over the change log (see :func:`history.states_by_run`), with
+    the previous state of the line and the run at which the state ends.
+    """
+    s = spec("order_items")
+    cols = s.columns + ["_source_db"]
+    states = history.states_by_run(routing.typed_events(raw, s), s.key, cols, runs)
+    staged = states.withColumn(
+        "line_total", F.coalesce(F.col("line_total"),
+                                 (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)")))
+    w = Window.partitionBy(s.key).orderBy("_run")
+    return staged.select(
+        "*", F.lead("_run").over(w).alias("_until"),
+        F.coalesce(F.lag("_present").over(w), F.lit(False)).alias("_prev_present"),
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in LINE_COMPARED])
+
+
+def lines_at(states: DataFrame, k: int) -> DataFrame:
+    """Staged lines as run ``k`` sees them."""
+    return states.where((F.col("_run") <= k)
+                        & (F.col("_until").isNull() | (F.col("_until") > k))
+                        & F.col("_present"))
+
+
+def orders_with_changed_lines(states: DataFrame, k: int) -> DataFrame:
+    """Orders that gained, lost or changed a line at run ``k``."""
+    at = states.where(F.col("_run") == k)
+    differs = ~F.col("_present").eqNullSafe(F.col("_prev_present"))
+    for c in LINE_COMPARED:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    ids = F.array(F.when(F.col("_present"), F.col("order_id")),
+                  F.when(F.col("_prev_present"), F.col("_prev_order_id")))
+    return (at.where(differs).select(F.explode(F.array_compact(ids)).alias("order_id"))
+              .distinct())
+
+
 def maintain_order_fact(raw: DataFrame, runs: list[_dt.datetime], work_dir: str) -> DataFrame:
     spark = raw.sparkSession
-    orders_hist = history_from_raw(raw, "orders", runs)
-    customers_hist = history_from_raw(raw, "customers", runs)
-    orders_hist.write.mode("overwrite").parquet(f"{work_dir}/orders_history")
-    customers_hist.write.mode("overwrite").parquet(f"{work_dir}/customers_history")
-    orders_hist = spark.read.parquet(f"{work_dir}/orders_history")
-    customers_hist = spark.read.parquet(f"{work_dir}/customers_history")
-    state, prev_lines = None, None
+
+    def saved(df, name):
+        df.write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    orders_hist = saved(history_from_raw(raw, "orders", runs), "orders_history")
+    customers_hist = saved(history_from_raw(raw, "customers", runs), "customers_history")
+    states = saved(line_states(raw, runs), "line_states")
+    state = None
     for k, run_ts in enumerate(runs, start=1):
         at = F.lit(run_ts).cast("timestamp_ntz")
         orders_k = history.as_of(orders_hist, run_ts)
         customers_k = dim_customers_from(history.as_of(customers_hist, run_ts)
                                          .withColumn("valid_to", F.lit(None)
                                                      .cast("timestamp_ntz")))
-        lines_k = stage_order_items(bronze_from_raw(raw.where(F.col("_loaded_at") < at),
-                                                    "order_items"))
-        lines_path = f"{work_dir}/lines/run={k}"
-        lines_k.write.mode("overwrite").parquet(lines_path)
-        lines_k = spark.read.parquet(lines_path)
         touched = (orders_k.where(F.col("valid_from") == at).select("order_id")
-                   .unionByName(changed_line_orders(prev_lines, lines_k)).distinct())
+                   .unionByName(orders_with_changed_lines(states, k)).distinct())
         rows = order_fact(orders_k.join(touched, "order_id", "left_semi"), customers_k,
-                          lines_k.join(touched, "order_id", "left_semi"),
+                          lines_at(states, k).join(touched, "order_id", "left_semi"),
                           all_orders=orders_k)
-        state = merge_on_key(state, rows, "order_id")
-        fact_path = f"{work_dir}/fact/run={k}"
-        state.write.mode("overwrite").parquet(fact_path)
-        state = spark.read.parquet(fact_path)
-        prev_lines = lines_k
+        state = saved(merge_on_key(state, rows, "order_id"), f"fact/run={k}")
     return state
 
 

@@ -69,3 +69,11 @@ def test_customer_totals_include_customers_without_orders(spark, sf01):
     zero = rpt.where(F.col("order_count") == 0)
     assert zero.where(F.col("total_spend") != 0).count() == 0
     assert zero.where(F.col("first_order_date").isNotNull()).count() == 0
+
+
+def test_incremental_fact_equals_one_pass_rebuild(spark, sf001):
+    from tessera.plans import incremental
+    inc = incremental.fct_orders_incremental(spark, sf001)
+    full = models.fct_orders(spark, sf001).select(*inc.columns)
+    assert inc.count() == full.count() > 0
+    assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
