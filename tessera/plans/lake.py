@@ -141,3 +141,52 @@ SELECT o.order_id, o.customer_id, o.order_status, o.order_date, o.updated_at AS
        coalesce(agg.q, 0) AS total_items, coalesce(agg.r, 0) AS gross_revenue
 FROM o LEFT JOIN agg USING (order_id)
 """
+
+
+def lake_gold_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold customer dimension projected from silver customers."""
+    customers, _ = gold_dimensions(_silver(spark, tables_dir, "customers"),
+                                   _silver(spark, tables_dir, "products"))
+    return customers
+
+
+def lake_gold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold product dimension projected from silver products."""
+    _, products = gold_dimensions(_silver(spark, tables_dir, "customers"),
+                                  _silver(spark, tables_dir, "products"))
+    return products
+
+
+# Reference statements of the file-only silver tables for DuckDB: the latest
+# version per key (nulls lowest, remaining columns as tie-break), deletes dropped.
+LAKE_SILVER_CUSTOMERS_SQL = """
+SELECT customer_id, first_name, last_name, email, created_at, dms_op, dms_commit_ts,
+       updated_at, '20260101' AS load_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
+        dms_commit_ts DESC NULLS LAST, updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+        first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST,
+        dms_op DESC NULLS LAST) AS rn
+      FROM lake_customers)
+WHERE rn = 1 AND (dms_op IS NULL OR dms_op <> 'D')
+"""
+
+LAKE_SILVER_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_date, dms_op, dms_commit_ts, updated_at,
+       '20260101' AS load_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+        dms_commit_ts DESC NULLS LAST, updated_at DESC NULLS LAST, order_date DESC NULLS LAST,
+        customer_id DESC NULLS LAST, order_status DESC NULLS LAST, dms_op DESC NULLS LAST) AS rn
+      FROM lake_orders)
+WHERE rn = 1 AND (dms_op IS NULL OR dms_op <> 'D')
+"""
+
+LAKE_SILVER_ORDER_ITEMS_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, unit_price, created_at, dms_op,
+       dms_commit_ts, updated_at, quantity * unit_price AS line_total, '20260101' AS load_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY
+        dms_commit_ts DESC NULLS LAST, updated_at DESC NULLS LAST, created_at DESC NULLS LAST,
+        order_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST,
+        unit_price DESC NULLS LAST, dms_op DESC NULLS LAST) AS rn
+      FROM lake_order_items)
+WHERE rn = 1 AND (dms_op IS NULL OR dms_op <> 'D')
+"""

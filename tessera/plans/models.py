@@ -393,3 +393,55 @@ def rpt_category_closure(spark: SparkSession, tables_dir: str,
     raw = read_raw(spark, tables_dir)
     return category_closure(bronze_from_raw(raw, "categories"),
                             read_table(spark, tables_dir, "category_links"), max_depth)
+
+
+# ------------------------------------------------------- intermediate models
+
+def int_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders with the customer's name, email and country."""
+    raw = read_raw(spark, tables_dir)
+    orders = history.current(history_from_raw(raw, "orders"))
+    cust = dim_customers_from(history_from_raw(raw, "customers")).select(
+        "customer_id", F.col("full_name").alias("customer_name"),
+        F.col("email").alias("customer_email"), F.col("country").alias("customer_country"))
+    return orders.join(cust, "customer_id", "left").select(
+        "order_id", "customer_id", "customer_name", "customer_email", "customer_country",
+        "order_date", "status", "total_amount", "notes",
+        F.col("valid_from").alias("_valid_from"), F.col("updated_at").alias("_last_changed_at"))
+
+
+def int_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged order lines with the current product's SKU, name and category."""
+    raw = read_raw(spark, tables_dir)
+    products = history.current(history_from_raw(raw, "products")).select(
+        "product_id", "sku", "product_name", "category_id")
+    return (stage_order_items(bronze_from_raw(raw, "order_items"))
+            .join(products, "product_id", "left")
+            .select("order_item_id", "order_id", "product_id", "sku", "product_name",
+                    "category_id", "quantity", "unit_price", "line_total", "_commit_ts"))
+
+
+def int_payroll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged payroll lines with the current employee and their department."""
+    raw = read_raw(spark, tables_dir)
+    lines = stage_payroll_lines(bronze_from_raw(raw, "payroll_lines"),
+                                bronze_from_raw(raw, "payroll_runs"))
+    emps = history.current(history_from_raw(raw, "employees")).select(
+        "employee_id", "emp_code", F.col("full_name").alias("employee_name"), "dept_id")
+    depts = bronze_from_raw(raw, "departments").select("dept_id", "dept_code", "dept_name",
+                                                       "budget_usd")
+    return (lines.join(emps, "employee_id", "left").join(depts, "dept_id", "left")
+                 .select("line_id", "run_id", "run_month", "run_status", "employee_id",
+                         "emp_code", "employee_name", "dept_id", "dept_code", "dept_name",
+                         "budget_usd", "gross_pay", "net_pay", "_commit_ts"))
+
+
+def int_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current opportunities with the current account's name and region."""
+    raw = read_raw(spark, tables_dir)
+    accounts = history.current(history_from_raw(raw, "accounts")).select(
+        "account_id", F.col("name").alias("account_name"), "region")
+    return (history.current(history_from_raw(raw, "opportunities"))
+            .join(accounts, "account_id", "left")
+            .select("opp_id", "account_id", "account_name", "region", "title", "stage",
+                    "amount_usd", "close_date", F.col("valid_from").alias("_valid_from")))

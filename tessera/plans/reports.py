@@ -175,3 +175,14 @@ def number_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.operators.requests import object_requests
     calls = read_table(spark, tables_dir, "proc_calls")
     return series_summary(object_requests(calls, "number_series", {"N": "bigint"}))
+
+
+def _open_orders_sql() -> str:
+    from tessera.plans.bronze import BRONZE_ORDERS_SQL
+    return ("WITH bronze AS (" + BRONZE_ORDERS_SQL + ")\n"
+            "SELECT order_id, customer_id, order_date, status, total_amount FROM bronze "
+            "WHERE status = 'Open'")
+
+
+# Reference statement of the open-orders list for DuckDB, over the orders merge.
+LIST_OPEN_ORDERS_SQL = _open_orders_sql()

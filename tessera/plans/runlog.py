@@ -58,3 +58,12 @@ def run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_run_metadata(entries: DataFrame, path: str) -> None:
     """Append to the run log."""
     entries.write.mode("append").parquet(path)
+
+
+# Reference statement of the hourly run log for DuckDB.
+RUN_METADATA_SQL = """
+SELECT strftime(_loaded_at, '%Y-%m-%dT%H') AS run_id, _source_db AS source_db, 'raw' AS stage,
+       count(*) AS rows_loaded, max(_loaded_at) AS loaded_at, 'SUCCESS' AS status
+FROM (SELECT DISTINCT * FROM cdc_raw)
+GROUP BY 1, 2
+"""

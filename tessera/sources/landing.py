@@ -115,3 +115,10 @@ def promote_landing(spark: SparkSession, tables_dir: str,
 def write_promoted(rows: DataFrame, raw_root: str) -> None:
     """Write promoted rows to the raw area, keeping their file lineage."""
     rows.write.mode("append").partitionBy("_table").parquet(raw_root)
+
+
+# Reference statement of the cursor extract for DuckDB.
+INCREMENTAL_EXTRACT_SQL = """
+SELECT *, '2026-01-01' AS ingest_date FROM lake_orders
+WHERE updated_at > TIMESTAMP '2025-07-01 00:00:00'
+"""

@@ -55,3 +55,10 @@ def activity_log_range(spark: SparkSession, tables_dir: str,
     log = read_table(spark, tables_dir, "crm_activity_log")
     return log_range(log, "activity_date", start, end, "activity_ts", as_of,
                      "activity_id").select(*ACTIVITY_COLUMNS)
+
+
+# Reference statement of the activity range read for DuckDB (copies are identical).
+ACTIVITY_LOG_RANGE_SQL = """
+SELECT DISTINCT * FROM crm_activity_log
+WHERE activity_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+"""
