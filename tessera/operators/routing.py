@@ -133,35 +133,49 @@ def typed_events(raw: DataFrame, spec: TableSpec, keep: list[str] | None = None,
     return events.select(*cols, bad.alias("_bad"))
 
 
+def cast_failure_fields(specs: tuple[TableSpec, ...] = SPECS, parsed: str = "_m",
+                        source_table: str = "source_table") -> Column:
+    """Array of the row's declared payload fields that are present and fail to cast."""
+    owners: dict[tuple[str, str], list[str]] = {}
+    for s in specs:
+        for f in s.fields:
+            if f.dtype != "string":
+                owners.setdefault((f.source, f.dtype), []).append(s.source_table)
+    hits = []
+    for (name, dtype), tables in owners.items():
+        text = F.col(parsed).getItem(name)
+        hits.append(F.when(F.col(source_table).isin(tables) & text.isNotNull()
+                           & text.try_cast(dtype).isNull(), F.lit(name)))
+    return F.array_compact(F.array(*hits))
+
+
 def rejects(raw: DataFrame) -> DataFrame:
     """Raw rows that cannot enter bronze, with the reason per row and field.
 
     Unroutable rows (and rows naming an unknown table) get reason
     ``unroutable``; for routed rows, each present non-null payload field that
-    fails to cast to its column type gives one ``cast`` row.  Distinct raw
-    rows are judged once.
+    fails to cast to its column type gives one ``cast`` row.  Every row is
+    parsed once and judged on its own; only the (rare) rejected rows are then
+    de-duplicated, so repeated deliveries are reported once without shuffling
+    the whole log.
     """
-    distinct = raw.select(*[c for c in raw.columns]).distinct()
-    routed = distinct.withColumn("source_table", source_table_expr())
-    failures = None
+    m = F.col("_m")
+    by_shape = None
     for s in SPECS:
-        schema = "struct<" + ",".join(f"`{f.source}`:string" for f in s.fields) + ">"
-        parsed = F.from_json(F.col("v"), schema)
-        checks = [F.when(parsed.getField(f.source).isNotNull()
-                         & parsed.getField(f.source).try_cast(f.dtype).isNull(),
-                         F.lit(f.source))
-                  for f in s.fields if f.dtype != "string"]
-        arr = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
-        cond = F.col("source_table") == F.lit(s.source_table)
-        failures = F.when(cond, arr) if failures is None else failures.when(cond, arr)
+        cond = reduce(lambda a, b: a & b, [m.getItem(f).isNotNull() for f in s.routing])
+        by_shape = F.when(cond, F.lit(s.source_table)) if by_shape is None \
+            else by_shape.when(cond, F.lit(s.source_table))
+    table = F.when(F.col("_table").isNotNull(), F.col("_table")).otherwise(by_shape)
     known = F.col("source_table").isin(list(BY_SOURCE))
-    flagged = routed.withColumn(
-        "_fields",
-        F.when(known, failures).otherwise(F.array(F.lit(None).cast("string"))))
-    out = (flagged.where(F.size("_fields") > 0)
-                  .select("*", F.explode("_fields").alias("field"))
-                  .withColumn("reason", F.when(known, F.lit("cast"))
-                                         .otherwise(F.lit("unroutable"))))
+    judged = (parse_once(raw).withColumn("source_table", table)
+              .withColumn("_fields", F.when(known, cast_failure_fields())
+                          .otherwise(F.array(F.lit(None).cast("string")))))
+    flagged = (judged.where(F.size("_fields") > 0)
+                     .select(*raw.columns, "source_table", "_fields")
+                     .distinct())
+    out = (flagged.select("*", F.explode("_fields").alias("field"))
+                  .withColumn("reason", F.when(F.col("source_table").isin(list(BY_SOURCE)),
+                                               F.lit("cast")).otherwise(F.lit("unroutable"))))
     return out.select("v", "_op", "_commit_ts", "_seq", "_loaded_at", "_file",
                       "source_table", "reason", "field")
 

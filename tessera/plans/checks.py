@@ -272,7 +272,9 @@ def enforce_checks(summary: DataFrame) -> None:
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data test of the run, with a pass/fail summary row."""
-    rows = current_rows(read_raw(spark, tables_dir))
+    # The three reports read the same current rows; checkpointing them to the
+    # shared folder computes the merge once instead of once per report.
+    rows = current_rows(read_raw(spark, tables_dir)).checkpoint()
     return run_summary(not_null_report(rows), unique_report(rows), relationship_report(rows))
 
 
