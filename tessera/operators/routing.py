@@ -155,7 +155,7 @@ def rejects(raw: DataFrame) -> DataFrame:
     Unroutable rows (and rows naming an unknown table) get reason
     ``unroutable``; for routed rows, each present non-null payload field that
     fails to cast to its column type gives one ``cast`` row.  Every row is
-    parsed once and judged on its own; only the (rare) rejected rows are then
+    parsed once and checked on its own; only the (rare) rejected rows are then
     de-duplicated, so repeated deliveries are reported once without shuffling
     the whole log.
     """
@@ -167,10 +167,10 @@ def rejects(raw: DataFrame) -> DataFrame:
             else by_shape.when(cond, F.lit(s.source_table))
     table = F.when(F.col("_table").isNotNull(), F.col("_table")).otherwise(by_shape)
     known = F.col("source_table").isin(list(BY_SOURCE))
-    judged = (parse_once(raw).withColumn("source_table", table)
+    checked = (parse_once(raw).withColumn("source_table", table)
               .withColumn("_fields", F.when(known, cast_failure_fields())
                           .otherwise(F.array(F.lit(None).cast("string")))))
-    flagged = (judged.where(F.size("_fields") > 0)
+    flagged = (checked.where(F.size("_fields") > 0)
                      .select(*raw.columns, "source_table", "_fields")
                      .distinct())
     out = (flagged.select("*", F.explode("_fields").alias("field"))

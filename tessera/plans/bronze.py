@@ -189,7 +189,7 @@ def raw_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_drift(read_raw(spark, tables_dir))
 
 
-# Reference statement of the orders merge for DuckDB over the same tables:
+# DuckDB statement of the orders merge over the same tables:
 # exact repeats count once, invalid casts are ignored, the latest event per
 # key wins (commit time, sequence, landing time, nulls first), deletes remove.
 BRONZE_ORDERS_SQL = """

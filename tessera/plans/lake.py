@@ -122,7 +122,7 @@ def dedupe_lake_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_keys(read_table(spark, tables_dir, "lake_orders"), "order_id")
 
 
-# Reference statement of the file-only gold order fact for DuckDB.
+# DuckDB statement of the file-only gold order fact.
 LAKE_GOLD_ORDERS_SQL = """
 WITH o AS (
   SELECT * FROM (
@@ -157,7 +157,7 @@ def lake_gold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products
 
 
-# Reference statements of the file-only silver tables for DuckDB: the latest
+# DuckDB statements of the file-only silver tables: the latest
 # version per key (nulls lowest, remaining columns as tie-break), deletes dropped.
 LAKE_SILVER_CUSTOMERS_SQL = """
 SELECT customer_id, first_name, last_name, email, created_at, dms_op, dms_commit_ts,

@@ -22,7 +22,7 @@ sequential jobs.  :func:`replay` computes the same result in a few passes:
 
 Each batch's mark is written as a log next to the result; the sequential
 :func:`replay_sequential` persists state after every batch, resumes from the
-last committed batch, and serves as the reference for tests.
+last committed batch, and is the baseline the closed form is tested against.
 """
 
 from __future__ import annotations

@@ -184,5 +184,5 @@ def _open_orders_sql() -> str:
             "WHERE status = 'Open'")
 
 
-# Reference statement of the open-orders list for DuckDB, over the orders merge.
+# DuckDB statement of the open-orders list, over the orders merge.
 LIST_OPEN_ORDERS_SQL = _open_orders_sql()

@@ -4,7 +4,7 @@ from tessera.plans import bronze
 from tests.oracle import assert_same, duck
 
 
-def test_bronze_orders_matches_reference_sql(spark, sf01):
+def test_bronze_orders_matches_duckdb_sql(spark, sf01):
     got = bronze.bronze_orders(spark, sf01)
     assert_same(got, duck(sf01, bronze.BRONZE_ORDERS_SQL))
 

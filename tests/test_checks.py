@@ -9,6 +9,7 @@ from tests.oracle import assert_same, duck
 
 
 def test_injected_faults_give_exact_counts(spark):
+    # Small made-up tables with injected nulls, repeated codes and orphans.
     parent = spark.createDataFrame([(1, "A"), (2, "A"), (3, None)], "id long, code string")
     child = spark.createDataFrame([(10, 1), (11, 9), (12, None), (13, 9)], "cid long, pid long")
     n = null_counts(parent, "p", ["id", "code"], {"code": "warn"}).collect()
@@ -50,7 +51,7 @@ def test_constraints_split_lines(spark, sf01):
     assert rejected.where(F.col("rule") == "qty_positive").count() > 0
 
 
-def test_lake_gold_matches_reference_sql(spark, sf01):
+def test_lake_gold_matches_duckdb_sql(spark, sf01):
     assert_same(lake.lake_gold_orders(spark, sf01), duck(sf01, lake.LAKE_GOLD_ORDERS_SQL))
 
 

@@ -17,7 +17,8 @@ def _runs():
 
 
 def _events(spark, rows):
-    # (key, name, other, op, loaded_at); commit order follows landing here.
+    # Made-up events for the test: (key, name, other, op, loaded_at); commit
+    # order follows landing order here.
     data = [(k, n, o, op, ts, ts, f"{i:05d}") for i, (k, n, o, op, ts) in enumerate(rows)]
     return spark.createDataFrame(
         data, "k long, name string, other string, _op string, _loaded_at timestamp_ntz, "
