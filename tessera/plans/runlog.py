@@ -60,7 +60,7 @@ def write_run_metadata(entries: DataFrame, path: str) -> None:
     entries.write.mode("append").parquet(path)
 
 
-# DuckDB statement of the hourly run log for DuckDB.
+# DuckDB statement of the hourly run log.
 RUN_METADATA_SQL = """
 SELECT strftime(_loaded_at, '%Y-%m-%dT%H') AS run_id, _source_db AS source_db, 'raw' AS stage,
        count(*) AS rows_loaded, max(_loaded_at) AS loaded_at, 'SUCCESS' AS status

@@ -117,7 +117,7 @@ def write_promoted(rows: DataFrame, raw_root: str) -> None:
     rows.write.mode("append").partitionBy("_table").parquet(raw_root)
 
 
-# DuckDB statement of the cursor extract for DuckDB.
+# DuckDB statement of the cursor extract.
 INCREMENTAL_EXTRACT_SQL = """
 SELECT *, '2026-01-01' AS ingest_date FROM lake_orders
 WHERE updated_at > TIMESTAMP '2025-07-01 00:00:00'

@@ -57,7 +57,7 @@ def activity_log_range(spark: SparkSession, tables_dir: str,
                      "activity_id").select(*ACTIVITY_COLUMNS)
 
 
-# DuckDB statement of the activity range read for DuckDB (copies are identical).
+# DuckDB statement of the activity range read (copies are identical).
 ACTIVITY_LOG_RANGE_SQL = """
 SELECT DISTINCT * FROM crm_activity_log
 WHERE activity_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
