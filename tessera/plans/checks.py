@@ -11,7 +11,7 @@ from tessera.operators.quality import (duplicates, not_accepted, null_counts, or
 from tessera.operators.merge import not_delete
 from tessera.operators.quality import status_expr
 from tessera.operators.routing import parse_once
-from tessera.plans.bronze import BronzeSet, bronze_from_raw
+from tessera.plans.bronze import BronzeSet, bronze_from_raw, bronze_set
 from tessera.plans.lake import silver
 from tessera.plans.models import open_orders
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
@@ -235,9 +235,10 @@ def split_constraints(items: DataFrame, orders: DataFrame, products: DataFrame):
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines breaking the source's constraints, one row per broken rule."""
     raw = read_raw(spark, tables_dir)
-    _, rejected = split_constraints(bronze_from_raw(raw, "order_items"),
-                                    bronze_from_raw(raw, "orders"),
-                                    bronze_from_raw(raw, "products"))
+    bronze = bronze_set(raw, "order_items", "orders", "products")
+    _, rejected = split_constraints(bronze["order_items"],
+                                    bronze["orders"],
+                                    bronze["products"])
     return rejected
 
 
@@ -376,6 +377,7 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change-merge bronze counts against the file-only export's silver counts."""
     raw = read_raw(spark, tables_dir)
     pairs = ["customers", "products", "orders", "order_items"]
-    first = {t: bronze_from_raw(raw, t) for t in pairs}
+    bronze = bronze_set(raw, *pairs)
+    first = {t: bronze[t] for t in pairs}
     second = {t: silver(read_table(spark, tables_dir, f"lake_{t}"), t) for t in pairs}
     return reconcile(first, second)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.bronze import bronze_from_raw
+from tessera.plans.bronze import bronze_from_raw, bronze_set
 from tessera.sources.tables import read_raw
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -35,7 +35,8 @@ def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
 def order_lines_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON array of line objects per order."""
     raw = read_raw(spark, tables_dir)
-    return order_lines(bronze_from_raw(raw, "order_items"), bronze_from_raw(raw, "products"))
+    bronze = bronze_set(raw, "order_items", "products")
+    return order_lines(bronze["order_items"], bronze["products"])
 
 
 def bundles(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -79,8 +80,9 @@ def bundles(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
 def customer_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document per customer."""
     raw = read_raw(spark, tables_dir)
-    return bundles(bronze_from_raw(raw, "customers"), bronze_from_raw(raw, "orders"),
-                   bronze_from_raw(raw, "order_items"))
+    bronze = bronze_set(raw, "customers", "orders", "order_items")
+    return bundles(bronze["customers"], bronze["orders"],
+                   bronze["order_items"])
 
 
 def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -113,9 +115,10 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame,
 def order_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One XML document per order."""
     raw = read_raw(spark, tables_dir)
-    return order_documents(bronze_from_raw(raw, "orders"), bronze_from_raw(raw, "customers"),
-                           bronze_from_raw(raw, "order_items"),
-                           bronze_from_raw(raw, "products"))
+    bronze = bronze_set(raw, "orders", "customers", "order_items", "products")
+    return order_documents(bronze["orders"], bronze["customers"],
+                           bronze["order_items"],
+                           bronze["products"])
 
 
 def stock_documents(movements: DataFrame, warehouses: DataFrame,
@@ -137,5 +140,6 @@ def stock_documents(movements: DataFrame, warehouses: DataFrame,
 def stock_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One XML document per warehouse."""
     raw = read_raw(spark, tables_dir)
-    return stock_documents(bronze_from_raw(raw, "stock_movements"),
-                           bronze_from_raw(raw, "warehouses"), bronze_from_raw(raw, "sku"))
+    bronze = bronze_set(raw, "stock_movements", "warehouses", "sku")
+    return stock_documents(bronze["stock_movements"],
+                           bronze["warehouses"], bronze["sku"])

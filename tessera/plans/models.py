@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import format_money
 from tessera.operators import history
-from tessera.plans.bronze import bronze_from_raw
+from tessera.plans.bronze import bronze_from_raw, bronze_set
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
 from tessera.plans.staging import stage_order_items, stage_payroll_lines
 from tessera.sources.tables import read_raw, read_table
@@ -120,10 +120,11 @@ def order_item_fact(lines: DataFrame, current_orders: DataFrame,
 def fct_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order line fact with order customer and month and product category."""
     raw = read_raw(spark, tables_dir)
-    return order_item_fact(stage_order_items(bronze_from_raw(raw, "order_items")),
+    bronze = bronze_set(raw, "order_items", "categories")
+    return order_item_fact(stage_order_items(bronze["order_items"]),
                            history.current(history_from_raw(raw, "orders")),
                            history.current(history_from_raw(raw, "products")),
-                           bronze_from_raw(raw, "categories"))
+                           bronze["categories"])
 
 
 # ----------------------------------------------------------- payroll summary
@@ -143,10 +144,11 @@ def payroll_summary(lines: DataFrame, current_employees: DataFrame,
 def fct_payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payroll per month and department: distinct employees, gross and net totals."""
     raw = read_raw(spark, tables_dir)
-    lines = stage_payroll_lines(bronze_from_raw(raw, "payroll_lines"),
-                                bronze_from_raw(raw, "payroll_runs"))
+    bronze = bronze_set(raw, "payroll_lines", "payroll_runs", "departments")
+    lines = stage_payroll_lines(bronze["payroll_lines"],
+                                bronze["payroll_runs"])
     return payroll_summary(lines, history.current(history_from_raw(raw, "employees")),
-                           bronze_from_raw(raw, "departments"))
+                           bronze["departments"])
 
 
 # ------------------------------------------------------------ sales pipeline
@@ -186,8 +188,9 @@ def inventory_position(movements: DataFrame, warehouses: DataFrame,
 def fct_inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net signed quantity per warehouse and SKU, valued at the current cost."""
     raw = read_raw(spark, tables_dir)
-    return inventory_position(bronze_from_raw(raw, "stock_movements"),
-                              bronze_from_raw(raw, "warehouses"),
+    bronze = bronze_set(raw, "stock_movements", "warehouses")
+    return inventory_position(bronze["stock_movements"],
+                              bronze["warehouses"],
                               history.current(history_from_raw(raw, "sku")))
 
 
@@ -247,12 +250,13 @@ def order_line_detail(lines, current_orders, customers, current_products, catego
 def rpt_order_line_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line with its current order, customer, product and category."""
     raw = read_raw(spark, tables_dir)
+    bronze = bronze_set(raw, "order_items", "categories")
     return order_line_detail(
-        stage_order_items(bronze_from_raw(raw, "order_items")),
+        stage_order_items(bronze["order_items"]),
         history.current(history_from_raw(raw, "orders")),
         dim_customers_from(history_from_raw(raw, "customers")),
         history.current(history_from_raw(raw, "products")),
-        bronze_from_raw(raw, "categories"))
+        bronze["categories"])
 
 
 def open_orders(current_orders: DataFrame, customers: DataFrame,
@@ -308,8 +312,9 @@ def stock_orders(movements: DataFrame, warehouses: DataFrame,
 def rpt_stock_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock movements valued at each SKU's current cost."""
     raw = read_raw(spark, tables_dir)
-    return stock_orders(bronze_from_raw(raw, "stock_movements"),
-                        bronze_from_raw(raw, "warehouses"),
+    bronze = bronze_set(raw, "stock_movements", "warehouses")
+    return stock_orders(bronze["stock_movements"],
+                        bronze["warehouses"],
                         history.current(history_from_raw(raw, "sku")))
 
 
@@ -335,8 +340,8 @@ def audit_ingestion(spark: SparkSession, tables_dir: str,
                     run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Row count and newest commit time of seven bronze tables."""
     raw = read_raw(spark, tables_dir)
-    return ingestion_audit({label: bronze_from_raw(raw, t) for t, label in AUDITED_TABLES},
-                           run_ts)
+    bronze = bronze_set(raw, *[t for t, _ in AUDITED_TABLES])
+    return ingestion_audit({label: bronze[t] for t, label in AUDITED_TABLES}, run_ts)
 
 
 def line_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -349,7 +354,8 @@ def line_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
 def order_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per order, zero for orders without lines."""
     raw = read_raw(spark, tables_dir)
-    return line_counts(bronze_from_raw(raw, "orders"), bronze_from_raw(raw, "order_items"))
+    bronze = bronze_set(raw, "orders", "order_items")
+    return line_counts(bronze["orders"], bronze["order_items"])
 
 
 # ------------------------------------------------------------ category graph
@@ -424,11 +430,12 @@ def int_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def int_payroll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged payroll lines with the current employee and their department."""
     raw = read_raw(spark, tables_dir)
-    lines = stage_payroll_lines(bronze_from_raw(raw, "payroll_lines"),
-                                bronze_from_raw(raw, "payroll_runs"))
+    bronze = bronze_set(raw, "payroll_lines", "payroll_runs", "departments")
+    lines = stage_payroll_lines(bronze["payroll_lines"],
+                                bronze["payroll_runs"])
     emps = history.current(history_from_raw(raw, "employees")).select(
         "employee_id", "emp_code", F.col("full_name").alias("employee_name"), "dept_id")
-    depts = bronze_from_raw(raw, "departments").select("dept_id", "dept_code", "dept_name",
+    depts = bronze["departments"].select("dept_id", "dept_code", "dept_name",
                                                        "budget_usd")
     return (lines.join(emps, "employee_id", "left").join(depts, "dept_id", "left")
                  .select("line_id", "run_id", "run_month", "run_status", "employee_id",

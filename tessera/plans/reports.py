@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.ids import assign_ids
-from tessera.plans.bronze import bronze_from_raw
+from tessera.plans.bronze import bronze_from_raw, bronze_set
 from tessera.sources.tables import read_raw, read_table
 
 
@@ -71,7 +71,8 @@ def search_orders(spark: SparkSession, tables_dir: str, status: str | None = "Op
                   sort_dir: str | None = "DESC") -> DataFrame:
     """Orders filtered by optional status, country and minimum total, ranked."""
     raw = read_raw(spark, tables_dir)
-    return order_search(bronze_from_raw(raw, "orders"), bronze_from_raw(raw, "customers"),
+    bronze = bronze_set(raw, "orders", "customers")
+    return order_search(bronze["orders"], bronze["customers"],
                         status, country, min_total, sort_col, sort_dir)
 
 
@@ -96,8 +97,9 @@ def dept_report(spark: SparkSession, tables_dir: str, min_salary=None,
                 order_by: str = "salary") -> DataFrame:
     """Employees with their department, optionally above a salary floor."""
     raw = read_raw(spark, tables_dir)
-    return department_report(bronze_from_raw(raw, "employees"),
-                             bronze_from_raw(raw, "departments"), min_salary, order_by)
+    bronze = bronze_set(raw, "employees", "departments")
+    return department_report(bronze["employees"],
+                             bronze["departments"], min_salary, order_by)
 
 
 def deal_list(opportunities: DataFrame, accounts: DataFrame,
@@ -115,7 +117,8 @@ def list_open_deals(spark: SparkSession, tables_dir: str,
                     region: str | None = None) -> DataFrame:
     """Opportunities with account code, largest amount first."""
     raw = read_raw(spark, tables_dir)
-    return deal_list(bronze_from_raw(raw, "opportunities"), bronze_from_raw(raw, "accounts"),
+    bronze = bronze_set(raw, "opportunities", "accounts")
+    return deal_list(bronze["opportunities"], bronze["accounts"],
                      region)
 
 
@@ -134,9 +137,10 @@ def warehouse_movements(spark: SparkSession, tables_dir: str,
                         wh_code: str | None = None) -> DataFrame:
     """Stock movements with warehouse and SKU codes, optionally for one warehouse."""
     raw = read_raw(spark, tables_dir)
-    return movements_report(bronze_from_raw(raw, "stock_movements"),
-                            bronze_from_raw(raw, "warehouses"),
-                            bronze_from_raw(raw, "sku"), wh_code)
+    bronze = bronze_set(raw, "stock_movements", "warehouses", "sku")
+    return movements_report(bronze["stock_movements"],
+                            bronze["warehouses"],
+                            bronze["sku"], wh_code)
 
 
 def order_totals_pivot(orders: DataFrame, by: str = "customer_id") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.bronze import bronze_from_raw
+from tessera.plans.bronze import bronze_from_raw, bronze_set
 from tessera.sources.tables import read_raw
 
 # Net pay is 92% of gross pay when the source did not send it.
@@ -40,5 +40,6 @@ def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stg_payroll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged payroll lines."""
     raw = read_raw(spark, tables_dir)
-    return stage_payroll_lines(bronze_from_raw(raw, "payroll_lines"),
-                               bronze_from_raw(raw, "payroll_runs"))
+    bronze = bronze_set(raw, "payroll_lines", "payroll_runs")
+    return stage_payroll_lines(bronze["payroll_lines"],
+                               bronze["payroll_runs"])
