@@ -75,8 +75,11 @@ def states_by_run(events: DataFrame, key: str, payload: list[str],
     if "_op" not in body:
         body = body + ["_op"]
     packed = F.struct(*[F.col(c) for c in order_cols + body])
+    # Partitioning by key once serves both the per-(key, run) aggregate and
+    # the per-key window, so the history costs a single shuffle.
     per_run = (events.withColumn("_run", run_index(F.col("_loaded_at"), runs))
                      .where(F.col("_run").isNotNull())
+                     .repartition(key)
                      .groupBy(key, "_run").agg(F.max(packed).alias("_w")))
     upto = Window.partitionBy(key).orderBy("_run").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

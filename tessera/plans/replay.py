@@ -101,7 +101,7 @@ def replay_sequential(spark: SparkSession, events: DataFrame, s: TableSpec,
 def _candidates(events: DataFrame, s: TableSpec) -> DataFrame:
     body = [c for c in s.columns if c != s.key] + ["_op", "_source_db"]
     packed = F.struct(*[F.col(c) for c in ORDER + body])
-    return events.groupBy(s.key, "_batch").agg(
+    return events.repartition(s.key).groupBy(s.key, "_batch").agg(
         F.max(packed).alias("_emax"),
         F.max(F.when(F.col("_commit_ts").isNull(), packed)).alias("_enull"))
 
