@@ -2,10 +2,10 @@
 
 :func:`consume` reads the raw change table as a file stream and runs a
 consumer on each micro-batch with ``foreachBatch``.  The consumer keeps the
-last image per key as state between batches; both its output and its state
-are written to folders named by batch id, so a retried batch overwrites its
-own output (idempotent) and a restarted query resumes from its checkpoint
-with the state of the last committed batch.  ``availableNow`` runs only when
+events it has consumed as state between batches; both its output and the
+newly consumed events are written to folders named by batch id, so a retried
+batch overwrites its own output (idempotent) and a restarted query resumes
+from its checkpoint with the state of the committed batches.  ``availableNow`` runs only when
 there is unread data; ``processingTime`` gives the periodic schedule.
 """
 
@@ -46,20 +46,24 @@ def consume(stream: DataFrame, table: str, rows: Callable[[DataFrame], DataFrame
             work_dir: str, trigger: dict | None = None) -> str:
     """Run a change-stream consumer until the available input is processed.
 
-    Returns the folder of the consumer's output (one sub-folder per batch).
+    State is the log of consumed events, one folder per batch.  A batch drops
+    events already consumed (re-deliveries), orders its new events together
+    with the consumed events of the same keys, and emits output for the new
+    events only; output and new events are written under the batch id, so a
+    retried batch overwrites its own folders.  Returns the output folder.
     """
     spark = stream.sparkSession
-    out_root, state_root = f"{work_dir}/out", f"{work_dir}/state"
+    out_root, log_root = f"{work_dir}/out", f"{work_dir}/consumed"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        prior_path = f"{state_root}/batch={batch_id - 1}"
-        prior = spark.read.parquet(prior_path) if batch_id > 0 and _exists(spark, prior_path) \
-            else None
-        events = ch.distinct_events(batch, table).persist()
-        changed = ch.change_stream(events, table, prior)
-        rows(changed).write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
-        ch.last_images(events, table, prior).write.mode("overwrite") \
-            .parquet(f"{state_root}/batch={batch_id}")
+        prior = None
+        if _exists(spark, log_root):
+            prior = (spark.read.parquet(log_root)
+                          .where(F.col("batch") < batch_id).drop("batch"))
+        events = ch.unseen(ch.distinct_events(batch, table), table, prior).persist()
+        rows(ch.change_stream(events, table, prior)).write.mode("overwrite") \
+            .parquet(f"{out_root}/batch={batch_id}")
+        events.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
         events.unpersist()
 
     query = (stream.writeStream.foreachBatch(run_batch)

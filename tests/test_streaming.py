@@ -58,3 +58,33 @@ def test_change_feed_actions(spark, sf01):
     assert {r.action for r in feed.select("action").distinct().collect()} <= \
         {"INSERT", "UPDATE", "DELETE"}
     assert feed.where((F.col("action") == "INSERT") & F.col("old_status").isNotNull()).count() == 0
+
+
+def test_late_event_in_later_batch_gets_its_true_before_image(spark):
+    import datetime as dt
+    import os
+    import time
+    src = tempfile.mkdtemp(prefix="late-src-")
+    schema = ("v string, _op string, _commit_ts timestamp_ntz, _seq string, "
+              "_loaded_at timestamp_ntz, _table string, _source_db string, _file string")
+    t = dt.datetime(2025, 3, 1, 9)
+
+    def event(status, op, minute, loaded_hour):
+        # Made-up order events for the test.
+        return ('{"OrderId":1,"TotalAmount":1,"Status":"%s"}' % status, op,
+                t + dt.timedelta(minutes=minute), f"{minute:05d}",
+                t + dt.timedelta(hours=loaded_hour), "Orders", "sales_db", "landing/Orders/a")
+    first = [event("A", "I", 1, 0), event("C", "U", 3, 0)]
+    second = [event("B", "U", 2, 1), event("A", "I", 1, 1)]  # late event, and a re-delivery
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "b1"))
+    time.sleep(1.5)
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "b2"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    work = tempfile.mkdtemp(prefix="late-work-")
+    out = consumers.read_output(spark, consumers.consume(stream, "orders",
+                                                         ch.audit_order_rows, work))
+    got = sorted((json.loads(r.new_payload)["Status"], r.dml_action,
+                  json.loads(r.old_payload)["Status"] if r.old_payload else None)
+                 for r in out.collect())
+    assert got == [("A", "INSERT", None), ("B", "UPDATE", "A"), ("C", "UPDATE", "A")]
