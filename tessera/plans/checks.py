@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import history
-from tessera.operators.quality import (duplicates, not_accepted, null_counts, orphans,
-                                       union_all)
 from tessera.operators.merge import not_delete
-from tessera.operators.quality import status_expr
+from tessera.operators.quality import not_accepted, status_expr, union_all
 from tessera.operators.routing import parse_once
 from tessera.plans.bronze import BronzeSet, bronze_from_raw, bronze_set
 from tessera.plans.lake import silver
@@ -42,7 +40,10 @@ WARN_ONLY = {"customers": {"email": "warn"}}
 
 
 def bronze_tables(raw: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
-    return {n: bronze_from_raw(raw, n) for n in (names or BRONZE_TABLES)}
+    """Bronze tables by name, all built from one shared scan and shuffle of the raw log."""
+    names = names or BRONZE_TABLES
+    shared = BronzeSet(raw, names)
+    return {n: shared[n] for n in names}
 
 
 # ------------------------------------------------- single-pass table checks

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.bronze import bronze_from_raw, bronze_set
+from tessera.plans.bronze import bronze_set
 from tessera.sources.tables import read_raw
 
 KEEP_NULLS = {"ignoreNullFields": "false"}

@@ -34,10 +34,6 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "proc_calls")
 
 
-def _money(col):
-    return col.try_cast("decimal(18,4)")
-
-
 # ------------------------------------------------------- refresh totals
 
 def refresh_totals(orders: DataFrame, lines: DataFrame, requests: DataFrame) -> Mutation:
