@@ -229,3 +229,45 @@ SELECT order_id, customer_id, order_date, status, total_amount, notes,
        _op, _commit_ts, _seq, _source_db
 FROM ranked WHERE rn = 1 AND (_op IS NULL OR _op <> 'D')
 """
+
+
+# DuckDB statement of the order-lines merge, with the same tie-break order.
+BRONZE_ORDER_ITEMS_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM cdc_raw),
+ev AS (
+  SELECT *,
+    json_extract_string(v, '$.OrderItemId') AS f_id,
+    json_extract_string(v, '$.OrderId') AS f_order,
+    json_extract_string(v, '$.ProductId') AS f_product,
+    json_extract_string(v, '$.Quantity') AS f_qty,
+    json_extract_string(v, '$.UnitPrice') AS f_price,
+    json_extract_string(v, '$.LineTotal') AS f_total
+  FROM raw
+  WHERE _table = 'OrderItems'
+     OR (_table IS NULL AND json_extract_string(v, '$.OrderItemId') IS NOT NULL)
+),
+valid AS (
+  SELECT TRY_CAST(f_id AS BIGINT) AS order_item_id, TRY_CAST(f_order AS BIGINT) AS order_id,
+         TRY_CAST(f_product AS BIGINT) AS product_id, TRY_CAST(f_qty AS BIGINT) AS quantity,
+         TRY_CAST(f_price AS DECIMAL(18,4)) AS unit_price,
+         TRY_CAST(f_total AS DECIMAL(18,4)) AS line_total,
+         _op, _commit_ts, _seq, _loaded_at, _source_db
+  FROM ev
+  WHERE NOT (f_id IS NOT NULL AND TRY_CAST(f_id AS BIGINT) IS NULL)
+    AND NOT (f_order IS NOT NULL AND TRY_CAST(f_order AS BIGINT) IS NULL)
+    AND NOT (f_product IS NOT NULL AND TRY_CAST(f_product AS BIGINT) IS NULL)
+    AND NOT (f_qty IS NOT NULL AND TRY_CAST(f_qty AS BIGINT) IS NULL)
+    AND NOT (f_price IS NOT NULL AND TRY_CAST(f_price AS DECIMAL(18,4)) IS NULL)
+    AND NOT (f_total IS NOT NULL AND TRY_CAST(f_total AS DECIMAL(18,4)) IS NULL)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY _commit_ts DESC NULLS LAST,
+         _seq DESC NULLS LAST, _loaded_at DESC NULLS LAST, order_id DESC NULLS LAST,
+         product_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+         line_total DESC NULLS LAST, _op DESC NULLS LAST) AS rn
+  FROM valid
+)
+SELECT order_item_id, order_id, product_id, quantity, unit_price, line_total,
+       _op, _commit_ts, _seq, _source_db
+FROM ranked WHERE rn = 1 AND (_op IS NULL OR _op <> 'D')
+"""

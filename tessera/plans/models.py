@@ -452,3 +452,15 @@ def int_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(accounts, "account_id", "left")
             .select("opp_id", "account_id", "account_name", "region", "title", "stage",
                     "amount_usd", "close_date", F.col("valid_from").alias("_valid_from")))
+
+
+def _line_count_sql() -> str:
+    from tessera.plans.bronze import BRONZE_ORDER_ITEMS_SQL, BRONZE_ORDERS_SQL
+    return ("WITH orders AS (" + BRONZE_ORDERS_SQL + "),\n"
+            "items AS (" + BRONZE_ORDER_ITEMS_SQL + ")\n"
+            "SELECT o.order_id, count(i.order_item_id) AS line_count\n"
+            "FROM orders o LEFT JOIN items i ON i.order_id = o.order_id GROUP BY o.order_id")
+
+
+# DuckDB statement of the line counts, over the two merges.
+ORDER_LINE_COUNT_SQL = _line_count_sql()

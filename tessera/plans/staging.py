@@ -43,3 +43,15 @@ def stg_payroll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = bronze_set(raw, "payroll_lines", "payroll_runs")
     return stage_payroll_lines(bronze["payroll_lines"],
                                bronze["payroll_runs"])
+
+
+def _staged_lines_sql() -> str:
+    from tessera.plans.bronze import BRONZE_ORDER_ITEMS_SQL
+    return ("WITH items AS (" + BRONZE_ORDER_ITEMS_SQL + ")\n"
+            "SELECT order_item_id, order_id, product_id, quantity, unit_price,\n"
+            "       coalesce(line_total, CAST(quantity * unit_price AS DECIMAL(18,4))) AS line_total,\n"
+            "       _commit_ts, _source_db FROM items")
+
+
+# DuckDB statement of the staged order lines, over the order-lines merge.
+STG_ORDER_ITEMS_SQL = _staged_lines_sql()
