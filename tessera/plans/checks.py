@@ -9,7 +9,7 @@ from tessera.operators import history
 from tessera.operators.merge import not_delete
 from tessera.operators.quality import not_accepted, status_expr, union_all
 from tessera.operators.routing import parse_once
-from tessera.plans.bronze import BronzeSet, bronze_from_raw, bronze_set
+from tessera.plans.bronze import BronzeSet, bronze_set
 from tessera.plans.lake import silver
 from tessera.plans.models import open_orders
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
