@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
 from tessera.sources.tables import table_path
+from tessera.specs import spec
 from tessera.streaming import changes as ch
 
 
@@ -60,7 +61,12 @@ def consume(stream: DataFrame, table: str, rows: Callable[[DataFrame], DataFrame
         if _exists(spark, log_root):
             prior = (spark.read.parquet(log_root)
                           .where(F.col("batch") < batch_id).drop("batch"))
-        events = ch.unseen(ch.distinct_events(batch, table), table, prior).persist()
+        arrived = ch.distinct_events(batch, table)
+        if prior is not None:
+            # Only the consumed events of keys in this batch matter to it.
+            key = spec(table).key
+            prior = prior.join(arrived.select(key).distinct(), key, "left_semi")
+        events = ch.unseen(arrived, table, prior).persist()
         rows(ch.change_stream(events, table, prior)).write.mode("overwrite") \
             .parquet(f"{out_root}/batch={batch_id}")
         events.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
