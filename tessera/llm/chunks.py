@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 BEFORE_WORD = re.compile(r" (?=\S)")
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 1_000_000
 KEPT_LENGTH = 64
 
 
