@@ -15,4 +15,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    # Spark deletes the shuffle files of a finished job once the JVM has
+    # collected its plan, which could otherwise take until long after.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
