@@ -60,7 +60,7 @@ def earlier_passages(pieces: list[Piece]) -> list[np.ndarray]:
             for piece, words in zip(pieces, texts)]
 
 
-SEARCH = Search(PASSAGE_WORDS, word_units, earlier_passages, earlier_only=True)
+SEARCH = Search(PASSAGE_WORDS, word_units, earlier_passages, earlier_only=True, together=20_000)
 
 
 def _cut(text: bytes, marks: pa.Scalar) -> tuple[int, int, str]:

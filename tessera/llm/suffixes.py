@@ -110,7 +110,7 @@ def repeated_windows(pieces: list[Piece], window: int = REPEAT_BYTES) -> list[np
 
     steps = np.zeros(len(text.data) + 1, dtype=np.int32)
     near = text.agree(anchor[:-1], anchor[1:], np.minimum(end - anchor, np.roll(end - anchor, -1))[:-1])
-    right = near.copy()
+    right, known, reach = near.copy(), set(), int(length.max()) + 1
     for apart in range(1, int(size.max())):
         if apart > 1:
             right = np.minimum(right[:-1], near[apart - 1:])
@@ -119,24 +119,28 @@ def repeated_windows(pieces: list[Piece], window: int = REPEAT_BYTES) -> list[np
         may = np.flatnonzero((group[x] == group[y]) & (right + most >= window))
         x, y, after = x[may], y[may], right[may]
         before = text.agree(anchor[x], anchor[y], most[may], left=True)
-        for i, j, l, r in zip(x.tolist(), y.tolist(), before.tolist(), after.tolist()):
-            if l + r < window:
-                continue
-            a, b = anchor[i], anchor[j]
-            if text.bytes[a - l:a + r] != text.bytes[b - l:b + r]:
-                l = len(os.path.commonprefix([text.bytes[a - l:a][::-1], text.bytes[b - l:b][::-1]]))
-                r = len(os.path.commonprefix([text.bytes[a:a + r], text.bytes[b:b + r]]))
-                if l + r < window:
-                    continue
-            for at in (a, b):
-                steps[at - l] += 1
-                steps[at + r - window + 1] -= 1
+        long = before + after >= window
+        x, y, before, after = x[long], y[long], before[long], after[long]
+        for one, other in ((x, y), (y, x)):
+            codes = (one * reach + before) * reach + after
+            for code, i, j, l, r in zip(*(v.tolist() for v in (codes, one, other, before, after))):
+                if code in known:
+                    continue  # another partner has shown the same stretch
+                a, b = anchor[i], anchor[j]
+                if text.bytes[a - l:a + r] == text.bytes[b - l:b + r]:
+                    known.add(code)
+                else:
+                    l = len(os.path.commonprefix([text.bytes[a - l:a][::-1], text.bytes[b - l:b][::-1]]))
+                    r = len(os.path.commonprefix([text.bytes[a:a + r], text.bytes[b:b + r]]))
+                if l + r >= window:
+                    steps[a - l] += 1
+                    steps[a + r - window + 1] -= 1
     found = np.cumsum(steps) > 0
     return [np.flatnonzero(found[b:b + n - window + 1]).astype(np.int32)
             for b, n in zip(np.cumsum(length) - length, length)]
 
 
-SEARCH = Search(REPEAT_BYTES, byte_units, repeated_windows, earlier_only=False)
+SEARCH = Search(REPEAT_BYTES, byte_units, repeated_windows, earlier_only=False, together=1024)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ piece of text:
 4. carry the outcome back to every document that holds the piece.
 
 Copies are counted, never gathered, so a text that a third of all documents
-repeat is one row per task in step 2. An anchor with more than ``WIDE`` different
-pieces is not compared in one shard: its windows are counted by their own hashes.
+repeat is one row per task in step 2. An anchor with very many different pieces
+is not compared in one shard: its windows are counted by their own hashes.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from tessera.llm.arrow import batches_of, utf8
 from tessera.llm.storage import stored
 
-WIDE = 64
 STARTS_AT_ONCE = 1 << 20
 SHARD_BYTES = 4 << 20
 LOW = np.uint64((1 << 32) - 1)
@@ -72,13 +71,15 @@ class Search:
     ``read`` turns a text into units. ``compare`` gets the different pieces of
     some anchors, neighbours sharing an anchor, and yields for each piece the
     windows that other pieces repeat. With ``earlier_only``, a window counts as
-    repeated only if it occurs in a document with a smaller doc_id.
+    repeated only if it occurs in a document with a smaller doc_id. ``together``
+    is the most pieces with one anchor that ``compare`` gets.
     """
 
     window: int
     read: Callable[[bytes], Units]
     compare: Callable[[list[Piece]], Iterable[np.ndarray]]
     earlier_only: bool
+    together: int
 
     def segments(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Anchor hash, first window, number of windows and anchor place of each piece."""
@@ -130,8 +131,8 @@ def shared_windows(docs: DataFrame, search: Search) -> DataFrame:
         .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals") \
         .dropDuplicates(["anchor", "content"])
     apart = stored(apart, "rivals")
-    compared = _compared(apart.where(F.col("rivals") <= WIDE), search) \
-        .unionByName(_counted(apart.where(F.col("rivals") > WIDE), search))
+    compared = _compared(apart.where(F.col("rivals") <= search.together), search) \
+        .unionByName(_counted(apart.where(F.col("rivals") > search.together), search))
 
     outcome = kinds.join(compared, ["anchor", "content"], "left") \
         .where(F.col("places").isNotNull() | (F.col("n") > 1))

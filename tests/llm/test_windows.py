@@ -60,9 +60,9 @@ def words_expected(rows):
         yield doc, len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode()
 
 
-@pytest.mark.parametrize("wide", [64, 1])
-def test_repeated_bytes_equal_brute_force(spark, monkeypatch, wide):
-    monkeypatch.setattr(windows, "WIDE", wide)
+@pytest.mark.parametrize("together", [1000, 1])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(suffixes.SEARCH, "together", together)
     rows = corpus(1)
     got = sorted((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept))
                  for r in suffixes.without_repeats(table(spark, rows)).collect())
@@ -71,9 +71,9 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, wide):
     assert sum(spans for _, _, spans, _ in want) > 10
 
 
-@pytest.mark.parametrize("wide", [64, 1])
-def test_known_passages_equal_brute_force(spark, monkeypatch, wide):
-    monkeypatch.setattr(windows, "WIDE", wide)
+@pytest.mark.parametrize("together", [1000, 1])
+def test_known_passages_equal_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(phrases.SEARCH, "together", together)
     rows = corpus(2, vocabulary=12)
     got = sorted((r.doc_id, r.n_words, r.n_removed, " ".join(r.kept.split()))
                  for r in phrases.without_known_passages(table(spark, rows)).collect())
