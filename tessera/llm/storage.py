@@ -19,3 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     # collected its plan, which could otherwise take until long after.
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that stand for much work over as many tasks as a shuffle has.
+
+    The number is given so that Spark doesn't join the tasks for having few rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

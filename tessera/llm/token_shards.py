@@ -25,13 +25,14 @@ from tokenizers import Tokenizer
 from tessera.llm.arrow import batches_of
 from tessera.llm.bpe import vocabulary_path
 from tessera.llm.chunks import ChunkCache
-from tessera.llm.storage import stored
+from tessera.llm.storage import spread, stored
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 FILE_TOKENS = 2_000_000
 BLOCK_BYTES = 64
 END_ID = 0
+BLANK = "\u0120"  # stands for a blank in vocabulary files
 MAGIC = b"WAVELET1"
 
 
@@ -145,7 +146,17 @@ def encoder(path: str) -> ChunkCache:
     tool.no_truncation()
     (special,) = tool.get_added_tokens_decoder().items()
 
+    opens_word = np.zeros(1 + max(tool.get_vocab().values()), dtype=bool)
+    opens_word[[i for token, i in tool.get_vocab().items() if token.startswith(BLANK)]] = True
+
     def encode(chunks: list[str]) -> Iterator[bytes]:
+        text = "".join(chunks)
+        if text.count(" ") == len(chunks):  # the blanks show where each chunk begins
+            (found,) = tool.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4")
+            starts, packed = 4 * np.flatnonzero(opens_word[ids]), ids.tobytes()
+            yield from map(packed.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(packed)]))
+            return
         for found in tool.encode_batch_fast(chunks, add_special_tokens=False):
             yield np.array(found.ids, dtype="<u4").tobytes()
 
@@ -212,7 +223,7 @@ def read_tokens(places: DataFrame) -> DataFrame:
                     own = ids[doc["first"]:doc["first"] + doc["n_tokens"]]
                     yield doc["doc_id"], path, doc["first"], own.astype("<u4").tobytes()
 
-    return (places.groupBy("path").agg(F.collect_list(F.struct("doc_id", "first", "n_tokens")).alias("docs"))
+    return (spread(places, "path").groupBy("path").agg(F.collect_list(F.struct("doc_id", "first", "n_tokens")).alias("docs"))
             .mapInArrow(lambda batches: batches_of(rows(batches), schema, weight=lambda row: len(row[3])),
                         "doc_id bigint, path string, first bigint, ids binary"))
 

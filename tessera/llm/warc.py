@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import batches_of
-from tessera.llm.storage import stored
+from tessera.llm.storage import spread, stored
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -185,7 +185,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(split_bytes).cast("bigint")))
-    splits = files.where("size > 0").select("path", starts.alias("start")).repartition("path", "start")
+    splits = spread(files.where("size > 0").select("path", starts.alias("start")), "path", "start")
 
     def run(batches):
         rows = (parse_record(data) for batch in batches
