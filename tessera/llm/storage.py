@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tessera.session import new_work_dir
@@ -13,7 +16,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What follows starts from the files, so a lost executor costs no more than
     its own tasks, and columns that are not needed are not read.
     """
-    path = new_work_dir(df.sparkSession, name)
+    return _written(df, new_work_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     # Spark deletes the shuffle files of a finished job once the JVM has
     # collected its plan, which could otherwise take until long after.
@@ -21,6 +27,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A stored table that only the steps inside the ``with`` block read.
+
+    They must store their own results. Its folder, which has just been made
+    here under a new name, is then deleted.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    yield _written(df, path)
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal small rows that stand for much work over as many tasks as a shuffle has.
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import batches_of, utf8
-from tessera.llm.storage import stored
+from tessera.llm.storage import passing, stored
 
 STARTS_AT_ONCE = 1 << 20
 SHARD_BYTES = 4 << 20
@@ -118,19 +118,7 @@ def shared_windows(docs: DataFrame, search: Search) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")) \
         .where("doc_id is not null")
-    anchors = stored(_anchors(texts, search), "anchors")
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    wanted = anchors.join(repeated, "anchor", "left_semi") \
-        .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = stored(_pieces(texts.join(wanted, "doc_id"), search), "pieces")
-
-    kinds = stored(pieces.groupBy("anchor", "content")
-                   .agg(F.sum("n").alias("n"), F.min("doc_id").alias("home")), "kinds")
-    rivals = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
-    apart = pieces.join(kinds.drop("n").join(rivals, "anchor"), ["anchor", "content"]) \
-        .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals") \
-        .dropDuplicates(["anchor", "content"])
-    apart = stored(apart, "rivals")
+    pieces, kinds, apart = _rivals(texts, search)
     compared = _compared(apart.where(F.col("rivals") <= search.together), search) \
         .unionByName(_counted(apart.where(F.col("rivals") > search.together), search))
 
@@ -144,6 +132,23 @@ def shared_windows(docs: DataFrame, search: Search) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("mark").alias("marks")))
 
 
+def _rivals(texts: DataFrame, search: Search) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Who holds which piece around a repeated anchor; how often each piece
+    occurs; and one copy of each piece whose anchor has others too."""
+    with passing(_anchors(texts, search), "anchors") as anchors:
+        repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+        wanted = anchors.join(repeated, "anchor", "left_semi") \
+            .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+        cut = stored(_pieces(texts.join(wanted, "doc_id"), search), "pieces")
+    kinds = stored(cut.groupBy("anchor", "content")
+                   .agg(F.sum("n").alias("n"), F.min("doc_id").alias("home")), "kinds")
+    rivals = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
+    apart = cut.join(kinds.drop("n").join(rivals, "anchor"), ["anchor", "content"]) \
+        .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals") \
+        .dropDuplicates(["anchor", "content"])
+    return cut.select("doc_id", "anchor", "content"), kinds, stored(apart, "rivals")
+
+
 def _anchors(texts: DataFrame, search: Search) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("n", pa.int32())])
 
