@@ -133,6 +133,9 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str,
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     src = source.select(*columns)
+    latest = history and history.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    if latest is not None and run_ts <= latest:
+        raise ValueError(f"a run at {run_ts} cannot follow one at {latest}")
     if history is None:
         return src.select(*columns, scd_id_for(key, ts).alias("scd_id"),
                           ts.alias("valid_from"),

@@ -30,7 +30,7 @@ DOMAIN_HISTORIES = ["customers", "products", "orders"]
 
 
 def merge_table(raw: DataFrame, table: str, previous: DataFrame | None) -> DataFrame:
-    """Bronze state: a full merge, or the previous state plus newer events."""
+    """Bronze state: a full merge, or the previous state plus rows landed since."""
     if previous is None:
         return bronze_from_raw(raw, table)
     s = spec(table)
@@ -45,8 +45,18 @@ def merge_table(raw: DataFrame, table: str, previous: DataFrame | None) -> DataF
 def refresh_orders_domain(spark: SparkSession, raw: DataFrame, links: DataFrame,
                           run_dir: str, run_ts: _dt.datetime,
                           previous_dir: str | None = None,
+                          previous_run_ts: _dt.datetime | None = None,
                           fail_on_tests: bool = False) -> DataFrame:
-    """Run one refresh into ``run_dir``; returns (layer, table_name, row_count, status)."""
+    """Run one refresh into ``run_dir``; returns (layer, table_name, row_count, status).
+
+    A later run continues from ``previous_dir`` with the rows that landed since
+    ``previous_run_ts``; older full-load rows must not replace newer state.
+    """
+    if previous_dir:
+        if previous_run_ts is None:
+            raise ValueError("the time of the previous run is needed to continue from it")
+        raw = raw.where(F.col("_loaded_at") >= F.lit(previous_run_ts))
+
     def prev(path):
         return spark.read.parquet(f"{previous_dir}/{path}") if previous_dir else None
 

@@ -199,7 +199,8 @@ def int_stock_movements(spark: SparkSession, tables_dir: str,
     """Movements valued at the SKU cost current when each was first appended.
 
     A movement is appended by the first run after its winning event landed;
-    its cost is that of the SKU version in force right after that run.  The
+    its cost is that of the SKU version in force right after that run.  One
+    that landed after the last run keeps its row, without a cost.  The
     version lookup is an equi-join on sku id (at most one version per run)
     plus a range filter.
     """
@@ -213,8 +214,7 @@ def int_stock_movements(spark: SparkSession, tables_dir: str,
                                   [c for c in s.columns if c != s.key] + ["_op"])
     moves = (latest.where(merge.not_delete())
                    .withColumn("_append", history.run_time(
-                       history.run_index(F.col("_loaded_at"), runs), runs))
-                   .where(F.col("_append").isNotNull()))
+                       history.run_index(F.col("_loaded_at"), runs), runs)))
     versions = history_from_raw(raw, "sku", runs).select(
         "sku_id", F.col("sku_code").alias("_v_code"), "unit_cost", "valid_from", "valid_to")
     m = moves.alias("m")

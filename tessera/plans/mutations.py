@@ -39,9 +39,9 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_totals(orders: DataFrame, lines: DataFrame, requests: DataFrame) -> Mutation:
     """Set requested (or, with an id-less request, all) order totals to their line sum."""
     everything = requests.where(F.col("OrderId").isNull()).limit(1).count() > 0
-    targets = orders if everything else \
-        orders.join(requests.select(F.col("OrderId").alias("order_id")).distinct(),
-                    "order_id", "left_semi")
+    # An id that is no number names no order; only an absent one means all.
+    wanted = requests.select(F.col("OrderId").try_cast("bigint").alias("order_id")).distinct()
+    targets = orders if everything else orders.join(wanted, "order_id", "left_semi")
     sums = lines.groupBy("order_id").agg(F.sum("line_total").alias("_sum"))
     new_total = F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(18,4)")
     result = (targets.join(sums, "order_id", "left")
@@ -58,7 +58,7 @@ def refresh_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order totals recomputed from their lines for the requested orders."""
     raw = read_raw(spark, tables_dir)
     reqs = object_requests(_calls(spark, tables_dir), "refresh_order_totals",
-                           {"OrderId": "bigint"})
+                           {"OrderId": "string"})
     return refresh_totals(bronze_from_raw(raw, "orders"),
                           stage_order_items(bronze_from_raw(raw, "order_items")),
                           reqs).outcomes
@@ -276,12 +276,13 @@ def add_lines(orders: DataFrame, lines: DataFrame, requests: DataFrame,
     run = F.sum(F.when(F.col("_accepted"), F.col("_sum"))).over(running("order_id"))
     total = (F.coalesce(F.col("_existing"), F.lit(0)) + F.coalesce(run, F.lit(0))) \
         .cast("decimal(28,4)")
+    r = r.withColumn("_total", total)
     outcomes = r.select("call_id", "order_id",
                         F.when(F.col("_accepted"), F.lit("Added")).otherwise(F.lit("Rejected"))
                          .alias("outcome"),
                         F.when(F.col("_accepted"), F.size("lines")).otherwise(F.lit(0))
                          .cast("int").alias("lines_added"),
-                        F.when(F.col("_accepted"), total).alias("total_after"))
+                        F.when(F.col("_accepted"), F.col("_total")).alias("total_after"))
     if not with_side:
         return Mutation(None, outcomes)
     new_lines = (r.where(F.col("_accepted"))
@@ -292,11 +293,11 @@ def add_lines(orders: DataFrame, lines: DataFrame, requests: DataFrame,
                           line_total(F.col("_l")).alias("line_total")))
     base = lines.agg(F.max("order_item_id")).first()[0] or 0
     new_lines = assign_ids(new_lines, ["called_at", "call_id", "pos"], base, "order_item_id")
-    finals = outcomes.where(F.col("outcome") == "Added").groupBy("order_id").agg(
-        F.max(F.struct(F.col("call_id"), F.col("total_after"))).alias("_t"))
+    finals = r.where(F.col("_accepted")).groupBy("order_id").agg(
+        F.max(F.struct("called_at", "call_id", "_total")).alias("_t"))
     table = (orders.join(finals, "order_id", "left")
              .withColumn("total_amount",
-                         F.coalesce(F.col("_t.total_after").cast("decimal(18,4)"),
+                         F.coalesce(F.col("_t._total").cast("decimal(18,4)"),
                                     F.col("total_amount")))
              .select(*orders.columns))
     return Mutation(table, outcomes, new_lines)

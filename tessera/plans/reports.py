@@ -146,13 +146,24 @@ def warehouse_movements(spark: SparkSession, tables_dir: str,
 def order_totals_pivot(orders: DataFrame, by: str = "customer_id") -> DataFrame:
     """One summed order-total column per distinct status (sorted), per ``by``.
 
-    The distinct statuses are a handful of values and are read first, so the
-    pivot needs no second pass to discover them; with none, one 'Open' column.
+    The distinct statuses are a handful of values that become the schema, so
+    they are read first; with none, there is one 'Open' column.  Orders without
+    a status are summed in ``no_status``.  Where names would differ only in
+    case, which tables do not allow, the later ones get a number.
     """
-    statuses = sorted(r[0] for r in orders.select("status").distinct()
-                      .where(F.col("status").isNotNull()).collect())
-    values = statuses or ["Open"]
-    return orders.groupBy(by).pivot("status", values).agg(F.sum("total_amount"))
+    statuses = sorted((r[0] for r in orders.select("status").distinct().collect()),
+                      key=lambda v: (v is None, v)) or ["Open"]
+    taken, sums = {by.lower()}, []
+    for status in statuses:
+        name = base = "no_status" if status is None else status
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        own = F.col("status").eqNullSafe(F.lit(status))
+        sums.append(F.sum(F.when(own, F.col("total_amount"))).alias(name))
+    return orders.groupBy(by).agg(*sums)
 
 
 def pivot_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,12 @@ from tessera.sources.tables import write_layer
 # ------------------------------------------------------------ cursor extract
 
 def extract_incremental(df: DataFrame, cursor_col: str, last_max) -> DataFrame:
-    """Rows whose cursor is strictly above the saved mark (nulls never qualify)."""
+    """Rows whose cursor is strictly above the saved mark (nulls never qualify).
+
+    A first run has no mark yet and takes all rows.
+    """
+    if last_max is None:
+        return df
     return df.where(F.col(cursor_col) > F.lit(last_max))
 
 
@@ -46,7 +51,9 @@ def write_extract(df: DataFrame, path: str, run_ts: _dt.datetime, cursor_col: st
     written = spark.read.parquet(path).where(
         F.col("ingest_date") == run_ts.strftime("%Y-%m-%d"))
     new_max = written.agg(F.max(cursor_col)).first()[0]
-    return new_max if new_max is not None and new_max > last_max else last_max
+    if new_max is None or (last_max is not None and new_max <= last_max):
+        return last_max
+    return new_max
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str,

@@ -11,7 +11,6 @@ there is unread data; ``processingTime`` gives the periodic schedule.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +30,21 @@ def raw_stream(spark: SparkSession, tables_dir: str, name: str = "cdc_raw",
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    fs, hpath = _file_system(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or "/")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds a path, local or named by a URI, and the path in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -48,7 +53,7 @@ def consume(stream: DataFrame, table: str, rows: Callable[[DataFrame], DataFrame
     """Run a change-stream consumer until the available input is processed.
 
     State is the log of consumed events, one folder per batch.  A batch drops
-    events already consumed (re-deliveries), orders its new events together
+    events already consumed, orders its new events together
     with the consumed events of the same keys, and emits output for the new
     events only; output and new events are written under the batch id, so a
     retried batch overwrites its own folders.  Returns the output folder.

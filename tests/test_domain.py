@@ -19,7 +19,8 @@ def test_two_run_refresh_chains_state(spark, sf001):
     first = raw.where(F.col("_loaded_at") < F.lit(r1))
     run1, run2 = tempfile.mkdtemp(prefix="dom1-"), tempfile.mkdtemp(prefix="dom2-")
     s1 = domain.refresh_orders_domain(spark, first, links, run1, r1)
-    s2 = domain.refresh_orders_domain(spark, raw, links, run2, r2, previous_dir=run1)
+    s2 = domain.refresh_orders_domain(spark, raw, links, run2, r2, previous_dir=run1,
+                                      previous_run_ts=r1)
     assert s1.count() == s2.count() == 13
     assert s2.where(F.col("row_count") == 0).where(F.col("layer") == "bronze").count() == 0
 
@@ -27,7 +28,7 @@ def test_two_run_refresh_chains_state(spark, sf001):
     s = spec("orders")
     ev = routing.typed_events(raw, s)
     state1, mark1 = merge_batch(None, ev.where(F.col("_loaded_at") < F.lit(r1)), s, EPOCH)
-    state2, _ = merge_batch(state1, ev, s, mark1)
+    state2, _ = merge_batch(state1, ev.where(F.col("_loaded_at") >= F.lit(r1)), s, mark1)
     got = spark.read.parquet(f"{run2}/bronze/orders")
     cols = s.columns + ["_op", "_commit_ts", "_seq", "_source_db"]
     assert got.select(cols).exceptAll(state2.select(cols)).count() == 0

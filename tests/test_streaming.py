@@ -75,7 +75,8 @@ def test_late_event_in_later_batch_gets_its_true_before_image(spark):
                 t + dt.timedelta(minutes=minute), f"{minute:05d}",
                 t + dt.timedelta(hours=loaded_hour), "Orders", "sales_db", "landing/Orders/a")
     first = [event("A", "I", 1, 0), event("C", "U", 3, 0)]
-    second = [event("B", "U", 2, 1), event("A", "I", 1, 1)]  # late event, and a re-delivery
+    # A late event, one delivered again later, and an exact repeat.
+    second = [event("B", "U", 2, 1), event("A", "I", 1, 1), event("C", "U", 3, 0)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "b1"))
     time.sleep(1.5)
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "b2"))
@@ -87,4 +88,4 @@ def test_late_event_in_later_batch_gets_its_true_before_image(spark):
     got = sorted((json.loads(r.new_payload)["Status"], r.dml_action,
                   json.loads(r.old_payload)["Status"] if r.old_payload else None)
                  for r in out.collect())
-    assert got == [("A", "INSERT", None), ("B", "UPDATE", "A"), ("C", "UPDATE", "A")]
+    assert got == [("A", "INSERT", None), ("A", "UPDATE", "A"), ("B", "UPDATE", "A"), ("C", "UPDATE", "A")]
