@@ -64,22 +64,22 @@ SEARCH = Search(PASSAGE_WORDS, word_units, earlier_passages, earlier_only=True,
 
 
 def _cut(text: bytes, marks: pa.Scalar) -> tuple[int, int, str]:
-    """Number of words, how many of them go, and the text that remains."""
+    """Number of words, how many of them go, and those that remain, joined by blanks."""
     words, marks = text.split(), marks.as_py()
     if not marks:
-        return len(words), 0, text.decode()
+        return len(words), 0, b" ".join(words).decode()
     gone = covered(marked_starts(SEARCH, word_units(text), marks), PASSAGE_WORDS, len(words))
     kept = b" ".join([w for w, out in zip(words, gone.tolist()) if not out])
-    return len(words), int(gone.sum()), kept.decode() if gone.any() else text.decode()
+    return len(words), int(gone.sum()), kept.decode()
 
 
 def without_known_passages(docs: DataFrame) -> DataFrame:
     """Cut every word in a window of 13 words that a smaller doc_id also holds.
 
-    Returns ``doc_id, n_words, n_removed, kept``; ``kept`` is the text as it was
-    where nothing is cut, else the remaining words joined by blanks. Null texts
-    have no words. Rows without a doc_id take no part and keep their text; rows
-    that share one count as one document.
+    Returns ``doc_id, n_words, n_removed, kept``; ``kept`` holds the
+    remaining words joined by blanks. Null texts have no words. Rows without a
+    doc_id take no part and keep their words; rows that share one count as one
+    document.
     """
     marks = shared_windows(docs, SEARCH)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -124,7 +124,5 @@ def cut_known_passages(docs: DataFrame) -> DataFrame:
 def known_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing passages of earlier documents does to every document."""
     cut = without_known_passages(read_table(spark, tables_dir, "documents"))
-    blanks = "[ \\t\\n\\x0B\\f\\r]+"
-    joined = F.regexp_replace(F.regexp_replace("kept", blanks, " "), "^ | $", "")
     return cut.select("doc_id", "n_words", "n_removed",
-                      F.sha2(F.encode(joined, "utf-8"), 256).alias("kept_sha256"))
+                      F.sha2(F.encode("kept", "utf-8"), 256).alias("kept_sha256"))

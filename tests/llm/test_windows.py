@@ -75,7 +75,7 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, together):
 def test_known_passages_equal_brute_force(spark, monkeypatch, together):
     monkeypatch.setattr(phrases.SEARCH, "together", together)
     rows = corpus(2, vocabulary=12)
-    got = sorted((r.doc_id, r.n_words, r.n_removed, " ".join(r.kept.split()))
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept)
                  for r in phrases.without_known_passages(table(spark, rows)).collect())
     want = list(words_expected(rows))
     assert got == want
@@ -93,11 +93,11 @@ def test_texts_longer_than_a_block(spark, monkeypatch):
 
 
 def test_missing_ids_repeated_ids_and_empty_table(spark):
-    long = "word " * 80
+    long = " ".join(["word"] * 80)
     for run, text in ((suffixes.without_repeats, "kept"), (phrases.without_known_passages, "kept")):
         assert run(table(spark, [])).count() == 0
         got = run(table(spark, [(None, long), (3, "one two")])).collect()
-        assert sorted((r.doc_id or 0, len(r[text])) for r in got) == [(0, 400), (3, 7)]
+        assert sorted((r.doc_id or 0, len(r[text])) for r in got) == [(0, 399), (3, 7)]
     same = [(1, " ".join(map(str, range(90))))] * 2
     assert [len(r.kept) for r in suffixes.without_repeats(table(spark, same)).collect()] == [0, 0]
     assert [r.n_removed for r in phrases.without_known_passages(table(spark, same)).collect()] == [0, 0]
