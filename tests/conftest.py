@@ -21,7 +21,6 @@ def spark():
                "spark.driver.memory": "4g"})
     # Tests set their own checkpoint folder only when none is configured.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
