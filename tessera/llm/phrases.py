@@ -8,16 +8,19 @@ every occurrence.
 
 from __future__ import annotations
 
+from itertools import compress
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import batches_of, utf8
 from tessera.llm.windows import Piece, Search, Units, covered, marked_starts, shared_windows
-from tessera.llm.words import mixed, powers, word_hashes
+from tessera.llm.words import mixed, powers
 from tessera.sources.tables import read_table
 
 PASSAGE_WORDS = 13
@@ -26,14 +29,14 @@ GRAM_WORDS = 3
 
 def word_units(text: bytes) -> Units:
     """Words parted by ASCII white space, and hashes of ``GRAM_WORDS`` neighbours."""
-    text = b" ".join(text.split())
-    starts, ends, words = word_hashes(text)
+    words = text.split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     factors = powers(GRAM_WORDS + 1)
     count = max(0, len(words) - GRAM_WORDS + 1)
     grams = np.zeros(count, dtype=np.uint64)
     for i in range(GRAM_WORDS):
-        grams += words[i:i + count] * factors[i + 1]
-    return Units(text, mixed(grams), GRAM_WORDS, starts, ends)
+        grams += hashes[i:i + count] * factors[i + 1]
+    return Units(words, mixed(grams), GRAM_WORDS)
 
 
 def earlier_passages(pieces: list[Piece]) -> list[np.ndarray]:
@@ -63,14 +66,15 @@ def earlier_passages(pieces: list[Piece]) -> list[np.ndarray]:
 SEARCH = Search(PASSAGE_WORDS, word_units, earlier_passages, earlier_only=True, together=20_000)
 
 
-def _cut(text: bytes, marks: pa.Scalar) -> tuple[int, int, str]:
+def _cut(text: bytes, marks: pa.ListScalar) -> tuple[int, int, str]:
     """Number of words, how many of them go, and those that remain, joined by blanks."""
-    words, marks = text.split(), marks.as_py()
-    if not marks:
+    if not marks.is_valid:
+        words = text.split()
         return len(words), 0, b" ".join(words).decode()
-    gone = covered(marked_starts(SEARCH, word_units(text), marks), PASSAGE_WORDS, len(words))
-    kept = b" ".join([w for w, out in zip(words, gone.tolist()) if not out])
-    return len(words), int(gone.sum()), kept.decode()
+    units = word_units(text)
+    words = units.text
+    gone = covered(marked_starts(SEARCH, units, marks), PASSAGE_WORDS, len(words))
+    return len(words), int(gone.sum()), b" ".join(compress(words, (~gone).tolist())).decode()
 
 
 def without_known_passages(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import new_work_dir
 
@@ -28,17 +28,22 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """A stored table that only the steps inside the ``with`` block read.
+def passing(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` for tables that only the ``with`` block reads.
 
-    They must store their own results. Its folder, which has just been made
-    here under a new name, is then deleted.
+    What the block returns must be stored itself. The tables' folders, which have
+    been made here under new names, are deleted at the end.
     """
-    path = new_work_dir(df.sparkSession, name)
-    yield _written(df, path)
-    jvm = df.sparkSession.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    made = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        made.append(new_work_dir(spark, name))
+        return _written(df, made[-1])
+
+    yield keep
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

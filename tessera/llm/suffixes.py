@@ -159,7 +159,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         ("kept", pa.binary())])
 
     def cut(doc, text, marks):
-        if not marks:
+        if not marks.is_valid:
             return doc, len(text), [], [], text
         gone = covered(marked_starts(SEARCH, byte_units(text), marks), REPEAT_BYTES, len(text))
         edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
@@ -167,7 +167,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return doc, len(text), edges[0::2], edges[1::2] - edges[0::2], kept
 
     def run(batches):
-        rows = (cut(doc.as_py(), text, marks.as_py()) for batch in batches
+        rows = (cut(doc.as_py(), text, marks) for batch in batches
                 for doc, text, marks in zip(batch.column("doc_id"), utf8(batch.column("text")),
                                             batch.column("marks")))
         yield from batches_of(rows, schema, weight=lambda row: len(row[4]))

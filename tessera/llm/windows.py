@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +29,27 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow import batches_of, utf8
+from tessera.llm.arrow import FLUSH_BYTES, batches_of, utf8
 from tessera.llm.storage import passing, stored
+from tessera.llm.words import UNBASE, mixed, powers
 
 STARTS_AT_ONCE = 1 << 20
 SHARD_BYTES = 4 << 20
+ANCHORS_AT_ONCE = 1 << 20
 LOW = np.uint64((1 << 32) - 1)
 
 
 @dataclass
 class Units:
-    """A text as a row of units (bytes or words) and the hashes of its grams."""
+    """A text as a row of units (bytes, or a list of words) and the hashes of its grams."""
 
-    text: bytes
+    text: bytes | list[bytes]
     grams: np.ndarray
     gram_units: int
-    starts: np.ndarray | None = None
-    ends: np.ndarray | None = None
 
     def cut(self, first: int, units: int) -> bytes:
-        if self.starts is None:
-            return self.text[first:first + units]
-        return self.text[self.starts[first]:self.ends[first + units - 1]]
+        part = self.text[first:first + units]
+        return part if isinstance(part, bytes) else b" ".join(part)
 
 
 @dataclass
@@ -96,10 +95,13 @@ class Search:
             return (np.zeros(0, np.int64),) * 4
         return tuple(np.concatenate(part) for part in zip(*found))
 
-    def cut(self, units: Units, first: int, count: int) -> tuple[int, bytes]:
-        """Hash and text of a piece."""
-        text = units.cut(int(first), int(count) + self.window - 1)
-        return int(np.uint64(xxhash.xxh3_64_intdigest(text)).view(np.int64)), text
+    def contents(self, units: Units, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Hashes of whole pieces, made of the hashes of their grams."""
+        size = len(units.grams)
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(units.grams * powers(size), out=sums[1:])
+        end = first + count + self.window - units.gram_units
+        return mixed((sums[end] - sums[first]) * powers(size, UNBASE)[first]).view(np.int64)
 
 
 def _sliding_least(values: np.ndarray, span: int) -> np.ndarray:
@@ -118,66 +120,109 @@ def shared_windows(docs: DataFrame, search: Search) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")) \
         .where("doc_id is not null")
-    pieces, kinds, apart = _rivals(texts, search)
-    compared = _compared(apart.where(F.col("rivals") <= search.together), search) \
-        .unionByName(_counted(apart.where(F.col("rivals") > search.together), search))
-
-    outcome = kinds.join(compared, ["anchor", "content"], "left") \
-        .where(F.col("places").isNotNull() | (F.col("n") > 1))
-    every = F.col("doc_id") > F.col("home") if search.earlier_only else F.col("n") > 1
-    held = pieces.select("doc_id", "anchor", "content").join(outcome, ["anchor", "content"])
-    return (held.where(every | F.col("places").isNotNull())
-            .select("doc_id", F.struct("anchor", "content", F.when(~every, F.col("places"))
-                                       .alias("places")).alias("mark"))
-            .groupBy("doc_id").agg(F.collect_set("mark").alias("marks")))
-
-
-def _rivals(texts: DataFrame, search: Search) -> tuple[DataFrame, DataFrame, DataFrame]:
+    with passing(docs.sparkSession) as keep:
+        pieces, kinds, apart = _rivals(texts, search, keep)
+        compared = _compared(apart.where(F.col("rivals") <= search.together), search) \
+            .unionByName(_counted(apart.where(F.col("rivals") > search.together), search))
+        outcome = kinds.join(compared, ["anchor", "content"], "left") \
+            .where(F.col("places").isNotNull() | (F.col("n") > 1))
+        every = F.col("doc_id") > F.col("home") if search.earlier_only else F.col("n") > 1
+        held = pieces.join(outcome, ["anchor", "content"]).where(every | F.col("places").isNotNull())
+        mark = F.struct("anchor", "content", F.when(~every, F.col("places")).alias("places"))
+        return stored(held.groupBy("doc_id").agg(F.collect_set(mark).alias("marks")), "marks")
+
+
+def _rivals(texts: DataFrame, search: Search,
+            keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Who holds which piece around a repeated anchor; how often each piece
     occurs; and one copy of each piece whose anchor has others too."""
-    with passing(_anchors(texts, search), "anchors") as anchors:
-        repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-        wanted = anchors.join(repeated, "anchor", "left_semi") \
-            .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-        cut = stored(_pieces(texts.join(wanted, "doc_id"), search), "pieces")
-    kinds = stored(cut.groupBy("anchor", "content")
-                   .agg(F.sum("n").alias("n"), F.min("doc_id").alias("home")), "kinds")
+    wanted = _repeated_anchors(texts, search).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    cut = keep(_pieces(texts.join(wanted, "doc_id"), search), "pieces")
+    kinds = keep(cut.groupBy("anchor", "content")
+                 .agg(F.sum("n").alias("n"), F.min("doc_id").alias("home")), "kinds")
     rivals = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
     apart = cut.join(kinds.drop("n").join(rivals, "anchor"), ["anchor", "content"]) \
         .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals") \
         .dropDuplicates(["anchor", "content"])
-    return cut.select("doc_id", "anchor", "content"), kinds, stored(apart, "rivals")
+    return cut.select("doc_id", "anchor", "content"), kinds, keep(apart, "rivals")
 
 
-def _anchors(texts: DataFrame, search: Search) -> DataFrame:
-    schema = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("n", pa.int32())])
+def _repeated_anchors(texts: DataFrame, search: Search) -> DataFrame:
+    """``doc_id, anchors``: the anchors of each document that others have too,
+    packed as 64-bit integers, in any number of rows.
 
-    def run(batches):
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), utf8(batch.column("text"))):
-                anchor, count = np.unique(search.segments(search.read(text))[0], return_counts=True)
-                if len(anchor):
-                    number = np.ones_like(count) if search.earlier_only else count
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(anchor), doc.as_py())), pa.array(anchor),
-                         pa.array(number.astype(np.int32))], schema=schema)
-
-    return texts.mapInArrow(_joined(run, schema), "doc_id bigint, anchor bigint, n int")
-
-
-def _joined(run: Callable, schema: pa.Schema) -> Callable:
-    """Put many small batches of ``run`` into few large ones."""
-    def packed(batches):
-        held, rows = [], 0
-        for batch in run(batches):
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= 100_000:
-                yield from pa.Table.from_batches(held, schema).combine_chunks().to_batches()
-                held, rows = [], 0
-        if held:
-            yield from pa.Table.from_batches(held, schema).combine_chunks().to_batches()
-    return packed
+    Tasks send packed anchors to the shuffle partition that counts them. Of the
+    documents that one task holds at a time, the first two with an anchor ask
+    whether it is repeated; the others know. So an anchor that a third of all
+    documents share reaches its partition in few copies.
+    """
+    slices = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = pa.schema([("slice", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()),
+                        ("anchors", pa.binary())])
+    answers = pa.schema([("doc_id", pa.int64()), ("anchors", pa.binary())])
+
+    def own_anchors(text: bytes) -> np.ndarray:
+        anchors, count = np.unique(search.segments(search.read(text))[0], return_counts=True)
+        return anchors if search.earlier_only else np.repeat(anchors, np.minimum(count, 2))
+
+    def questions(docs: np.ndarray, anchors: np.ndarray) -> Iterator[tuple]:
+        order = np.argsort(anchors, kind="stable")
+        ask = np.zeros(len(anchors), dtype=bool)
+        ask[order] = np.concatenate(([True, True], anchors[order][2:] != anchors[order][:-2]))[:len(order)]
+        for doc, own in _by_key(docs[~ask], anchors[~ask]):
+            yield doc % slices, True, np.int64(doc).tobytes(), own.tobytes()
+        docs, anchors = docs[ask], anchors[ask]
+        # Anchors are low in their upper bits, which choose them; the lower are even.
+        part = (anchors.view(np.uint64) & LOW).astype(np.int64) % slices
+        for (at, own), (_, holders) in zip(_by_key(part, anchors), _by_key(part, docs)):
+            yield at, False, holders.tobytes(), own.tobytes()
+
+    def asked(batches):
+        def rows():
+            docs, held, size = [], [], 0
+            for batch in batches:
+                for doc, text in zip(batch.column("doc_id"), utf8(batch.column("text"))):
+                    held.append(own_anchors(text))
+                    docs.append(np.full(len(held[-1]), doc.as_py()))
+                    size += len(held[-1])
+                    if size >= ANCHORS_AT_ONCE:
+                        yield from questions(np.concatenate(docs), np.concatenate(held))
+                        docs, held, size = [], [], 0
+            if size:
+                yield from questions(np.concatenate(docs), np.concatenate(held))
+        yield from batches_of(rows(), schema, weight=lambda row: len(row[2]) + len(row[3]))
+
+    def answered(batches):
+        def rows():
+            docs, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for batch in batches:
+                for known, doc, own in zip(*(batch.column(c).to_pylist() for c in ("known", "docs", "anchors"))):
+                    if known:
+                        yield int(np.frombuffer(doc, np.int64)[0]), own
+                    else:
+                        docs.append(np.frombuffer(doc, np.int64))
+                        held.append(np.frombuffer(own, np.int64))
+            docs, anchors = np.concatenate(docs), np.concatenate(held)
+            order = np.argsort(anchors)
+            docs, anchors = docs[order], anchors[order]
+            same = np.concatenate(([False], anchors[1:] == anchors[:-1], [False]))
+            repeated = same[1:len(anchors) + 1] | same[:len(anchors)]
+            for doc, own in _by_key(docs[repeated], anchors[repeated]):
+                yield doc, own.tobytes()
+        yield from batches_of(rows(), answers, weight=lambda row: len(row[1]))
+
+    return (texts.mapInArrow(asked, "slice int, known boolean, docs binary, anchors binary")
+            .repartitionById(slices, "slice")
+            .mapInArrow(answered, "doc_id bigint, anchors binary"))
+
+
+def _by_key(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The values of each key, in their order."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    edges = np.flatnonzero(np.diff(keys)) + 1
+    if len(keys):
+        yield from zip(keys[np.concatenate(([0], edges))].tolist(), np.split(values, edges))
 
 
 def _pieces(texts: DataFrame, search: Search) -> DataFrame:
@@ -185,22 +230,35 @@ def _pieces(texts: DataFrame, search: Search) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("content", pa.int64()),
                         ("n", pa.int32()), ("at", pa.int32()), ("text", pa.binary())])
 
-    def cut(doc: int, text: bytes, wanted: np.ndarray) -> Iterator[tuple]:
+    def cut(doc: int, text: bytes, wanted: np.ndarray) -> tuple:
         units = search.read(text)
-        anchor, first, count, at = search.segments(units)
-        own: dict[tuple, list] = {}
-        for i in np.flatnonzero(np.isin(anchor, wanted)).tolist():
-            content, piece = search.cut(units, first[i], count[i])
-            own.setdefault((int(anchor[i]), content), [0, int(at[i]), piece])[0] += 1
-        for (anchor, content), (number, at, piece) in own.items():
-            yield doc, anchor, content, number, at, piece
+        segments = search.segments(units)
+        near = np.isin(segments[0], wanted)
+        anchor, first, count, at = (part[near] for part in segments)
+        content = search.contents(units, first, count)
+        _, own, number = np.unique(anchor ^ content, return_index=True, return_counts=True)
+        size = count[own] + search.window - 1
+        return (np.full(len(own), doc), anchor[own], content[own], number.astype(np.int32),
+                at[own].astype(np.int32), list(map(units.cut, first[own].tolist(), size.tolist())))
+
+    def batch_of(held: list[tuple]) -> pa.RecordBatch:
+        *numbers, texts = zip(*held)
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, map(np.concatenate, numbers)), pa.array(chain.from_iterable(texts), pa.binary())],
+            schema=schema)
 
     def run(batches):
-        rows = (row for batch in batches
-                for doc, text, wanted in zip(batch.column("doc_id"), utf8(batch.column("text")),
-                                             batch.column("anchors"))
-                for row in cut(doc.as_py(), text, wanted.values.to_numpy()))
-        yield from batches_of(rows, schema, weight=lambda row: len(row[5]))
+        held, size = [], 0
+        for batch in batches:
+            for doc, text, wanted in zip(batch.column("doc_id"), utf8(batch.column("text")),
+                                         batch.column("anchors")):
+                held.append(cut(doc.as_py(), text, np.frombuffer(b"".join(wanted.as_py()), np.int64)))
+                size += sum(map(len, held[-1][-1]))
+                if size >= FLUSH_BYTES:
+                    yield batch_of(held)
+                    held, size = [], 0
+        if held:
+            yield batch_of(held)
 
     return texts.mapInArrow(
         run, "doc_id bigint, anchor bigint, content bigint, n int, at int, text binary")
@@ -270,19 +328,20 @@ def _counted(apart: DataFrame, search: Search) -> DataFrame:
             .groupBy("anchor", "content").agg(F.collect_list("place").alias("places")))
 
 
-def marked_starts(search: Search, units: Units, marks: list[dict] | None) -> np.ndarray:
+def marked_starts(search: Search, units: Units, marks: pa.ListScalar) -> np.ndarray:
     """The starts, in units, of a document's repeated windows."""
-    if not marks:
-        return np.zeros(0, np.int64)
-    places = {(m["anchor"], m["content"]): m["places"] for m in marks}
     anchor, first, count, _ = search.segments(units)
-    found = []
-    for i in np.flatnonzero(np.isin(anchor, [a for a, _ in places])).tolist():
-        key = int(anchor[i]), search.cut(units, first[i], count[i])[0]
-        if key in places:
-            own = places[key]
-            found.append(first[i] + (np.arange(count[i]) if own is None else np.array(own)))
-    return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    marked, places = marks.values, marks.values.field("places")
+    keys = marked.field("anchor").to_numpy() ^ marked.field("content").to_numpy()
+    order = np.argsort(keys)
+    own = anchor ^ search.contents(units, first, count)
+    mark = order[np.minimum(np.searchsorted(keys, own, sorter=order), len(keys) - 1)]
+    hit = keys[mark] == own
+    whole = hit & places.is_null().to_numpy(zero_copy_only=False)[mark]
+    found = [np.flatnonzero(np.repeat(whole, count))]  # the pieces' windows are all the text's
+    for i in np.flatnonzero(hit & ~whole).tolist():
+        found.append(first[i] + places[int(mark[i])].values.to_numpy())
+    return np.concatenate(found)
 
 
 def covered(starts: np.ndarray, window: int, size: int) -> np.ndarray:

@@ -7,13 +7,14 @@ import numpy as np
 BLANK = 0x20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x100000001B3
+UNBASE = pow(BASE, -1, 1 << 64)
 BLOCK = 4 << 20
 
 
-def powers(count: int) -> np.ndarray:
+def powers(count: int, base: int = BASE) -> np.ndarray:
     """The first powers of the hash base, modulo 2^64."""
-    out = np.full(max(count, 1), BASE, dtype=np.uint64)
-    out[0] = 1
+    out = np.full(count, base, dtype=np.uint64)
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
