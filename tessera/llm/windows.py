@@ -135,15 +135,15 @@ def shared_windows(docs: DataFrame, search: Search) -> DataFrame:
 def _rivals(texts: DataFrame, search: Search,
             keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Who holds which piece around a repeated anchor; how often each piece
-    occurs; and one copy of each piece whose anchor has others too."""
+    occurs; and one copy of each piece whose anchor has others too (more only
+    where rows share a doc_id, which changes no outcome)."""
     wanted = _repeated_anchors(texts, search).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
     cut = keep(_pieces(texts.join(wanted, "doc_id"), search), "pieces")
     kinds = keep(cut.groupBy("anchor", "content")
                  .agg(F.sum("n").alias("n"), F.min("doc_id").alias("home")), "kinds")
     rivals = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
     apart = cut.join(kinds.drop("n").join(rivals, "anchor"), ["anchor", "content"]) \
-        .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals") \
-        .dropDuplicates(["anchor", "content"])
+        .where("doc_id = home").select("anchor", "content", "home", "at", "text", "rivals")
     return cut.select("doc_id", "anchor", "content"), kinds, keep(apart, "rivals")
 
 
