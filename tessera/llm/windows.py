@@ -14,7 +14,7 @@ piece of text:
 
 Copies are counted, never gathered, so a text that a third of all documents
 repeat is one row per task in step 2. An anchor with very many different pieces
-is not compared in one shard: its windows are counted by their own hashes.
+is not compared in one shard: its windows are compared by their own hashes.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import FLUSH_BYTES, batches_of, utf8
@@ -37,6 +36,8 @@ STARTS_AT_ONCE = 1 << 20
 SHARD_BYTES = 4 << 20
 ANCHORS_AT_ONCE = 1 << 20
 LOW = np.uint64((1 << 32) - 1)
+# One window of a piece; ``window`` is the hash of its text.
+WINDOW = np.dtype([("anchor", "<i8"), ("window", "<i8"), ("home", "<i8"), ("content", "<i8"), ("place", "<i4")])
 
 
 @dataclass
@@ -302,30 +303,82 @@ def _shards(pieces: Iterator[Piece]) -> Iterator[list[Piece]]:
 
 
 def _counted(apart: DataFrame, search: Search) -> DataFrame:
-    """Count the windows of anchors with very many different pieces by hash."""
-    schema = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("home", pa.int64()),
-                        ("place", pa.int32()), ("window", pa.binary())])
+    """Compare the windows of anchors with very many different pieces by hash.
 
-    def windows(anchor, content, home, text):
+    Windows travel packed to the shuffle partition that compares them, as anchors
+    do in ``_repeated_anchors``: of equal windows that a task holds at a time, it
+    sends on only those that may decide about others or are still undecided.
+    """
+    slices = int(apart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = pa.schema([("slice", pa.int32()), ("known", pa.bool_()), ("windows", pa.binary())])
+    answers = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("places", pa.list_(pa.int32()))])
+
+    def windows(anchor: int, content: int, home: int, text: bytes) -> np.ndarray:
         units = search.read(text)
-        size = len(units.grams) + units.gram_units - 1
-        for place in range(size - search.window + 1):
-            yield anchor, content, home, place, \
-                xxhash.xxh3_128_digest(units.cut(place, search.window))
+        places = np.arange(len(units.grams) + units.gram_units - search.window)
+        found = np.empty(len(places), dtype=WINDOW)
+        found["anchor"], found["content"], found["home"], found["place"] = anchor, content, home, places
+        found["window"] = search.contents(units, places, np.ones_like(places))
+        return found
 
-    def run(batches):
-        rows = (row for batch in batches
-                for piece in zip(*(batch.column(c).to_pylist() for c in
-                                   ("anchor", "content", "home", "text")))
-                for row in windows(*piece))
-        yield from batches_of(rows, schema)
-
-    single = apart.select("anchor", "content", "home", "text").mapInArrow(
-        run, "anchor bigint, content bigint, home bigint, place int, window binary")
-    totals = single.groupBy("window").agg(F.count(F.lit(1)).alias("times"), F.min("home").alias("least"))
-    repeated: Column = F.col("least") < F.col("home") if search.earlier_only else F.col("times") > 1
-    return (single.join(totals.where("times > 1"), "window").where(repeated)
-            .groupBy("anchor", "content").agg(F.collect_list("place").alias("places")))
+    def asked(batches):
+        def rows():
+            held, size = [], 0
+            for batch in batches:
+                for piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "home", "text"))):
+                    held.append(windows(*piece))
+                    size += len(held[-1])
+                    if size >= ANCHORS_AT_ONCE:
+                        yield from questions(np.concatenate(held))
+                        held, size = [], 0
+            if size:
+                yield from questions(np.concatenate(held))
+        yield from batches_of(rows(), schema, weight=lambda row: len(row[2]))
+
+    def questions(found: np.ndarray) -> Iterator[tuple]:
+        found, _, decided = _equal_windows(found, search.earlier_only)
+        for known, field in ((True, "content"), (False, "window")):
+            part = found[decided == known]
+            for at, own in _by_key((part[field].view(np.uint64) % np.uint64(slices)).astype(np.int64), part):
+                yield at, known, own.tobytes()
+
+    def answered(batches):
+        def rows():
+            held = [np.zeros(0, WINDOW)]
+            for batch in batches:
+                for known, packed in zip(*(batch.column(c).to_pylist() for c in ("known", "windows"))):
+                    own = np.frombuffer(packed, WINDOW)
+                    if known:
+                        yield from by_piece(own)
+                    else:
+                        held.append(own)
+            found, repeated, _ = _equal_windows(np.concatenate(held), search.earlier_only)
+            yield from by_piece(found[repeated])
+        yield from batches_of(rows(), answers, weight=lambda row: 4 * len(row[2]))
+
+    def by_piece(found: np.ndarray) -> Iterator[tuple]:
+        for _, own in _by_key(found["anchor"] ^ found["content"], found):
+            yield int(own["anchor"][0]), int(own["content"][0]), own["place"]
+
+    return (apart.select("anchor", "content", "home", "text")
+            .mapInArrow(asked, "slice int, known boolean, windows binary")
+            .repartitionById(slices, "slice")
+            .mapInArrow(answered, "anchor bigint, content bigint, places array<int>")
+            .groupBy("anchor", "content").agg(F.flatten(F.collect_list("places")).alias("places")))
+
+
+def _equal_windows(found: np.ndarray, earlier_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows sorted, which of them others repeat, and which of those
+    no other window needs to hear of."""
+    found = found[np.lexsort((found["home"], found["window"], found["anchor"]))]
+    same = (found["anchor"][1:] == found["anchor"][:-1]) & (found["window"][1:] == found["window"][:-1])
+    new = np.concatenate(([True], ~same))[:len(found)]
+    rank = np.arange(len(found))
+    first = np.maximum.accumulate(np.where(new, rank, 0))
+    if earlier_only:
+        later = found["home"] > found["home"][first]
+        return found, later, later
+    return found, ~new | np.concatenate((same, [False]))[:len(found)], rank - first >= 2
 
 
 def marked_starts(search: Search, units: Units, marks: pa.ListScalar) -> np.ndarray:
