@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import merge, routing
-from tessera.sources.tables import read_raw, write_layer
+from tessera.sources import outputs
+from tessera.sources.tables import read_raw
 from tessera.specs import BRONZE_META, EVENT_ORDER, TableSpec, spec
 
 
@@ -68,88 +69,97 @@ def bronze_events(raw: DataFrame, table: str | TableSpec) -> DataFrame:
     return routing.typed_events(raw, s)
 
 
-def write_bronze(state: DataFrame, path: str, run_ts: _dt.datetime) -> None:
+def write_bronze(state: DataFrame, folder: str, name: str, run_ts: _dt.datetime) -> DataFrame:
     """Write a bronze table, stamping ``_loaded_at`` with the run time."""
-    write_layer(state.withColumn("_loaded_at", F.lit(run_ts).cast("timestamp_ntz")), path)
+    return outputs.saved(state.withColumn("_loaded_at", F.lit(run_ts).cast("timestamp_ntz")), folder, name)
 
 
-def load_bronze(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return bronze_from_raw(read_raw(spark, tables_dir), table)
+def load_bronze(spark: SparkSession, tables_dir: str, table: str, out: str | None = None) -> DataFrame:
+    """Merge one table, write it into the folder ``out`` (a new one by default)
+    and return its rows."""
+    state = bronze_from_raw(read_raw(spark, tables_dir), table)
+    run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return write_bronze(state, outputs.run_folder(spark, f"bronze_{table}", out), table, run_ts) \
+        .select(*state.columns)
 
 
-def bronze_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_categories(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current categories."""
-    return load_bronze(spark, tables_dir, "categories")
+    return load_bronze(spark, tables_dir, "categories", out)
 
 
-def bronze_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_customers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current customers (absent country stays null; no default here)."""
-    return load_bronze(spark, tables_dir, "customers")
+    return load_bronze(spark, tables_dir, "customers", out)
 
 
-def bronze_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_products(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current products."""
-    return load_bronze(spark, tables_dir, "products")
+    return load_bronze(spark, tables_dir, "products", out)
 
 
-def bronze_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current order headers."""
-    return load_bronze(spark, tables_dir, "orders")
+def bronze_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Current order headers; events that fail to cast are kept beside them."""
+    out = outputs.run_folder(spark, "bronze_orders", out)
+    unfit = routing.rejects(read_raw(spark, tables_dir)).where(
+        F.col("source_table") == spec("orders").source_table)
+    outputs.saved(unfit, out, "orders_rejects")
+    return load_bronze(spark, tables_dir, "orders", out)
 
 
-def bronze_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_order_items(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current order lines, line total as sent."""
-    return load_bronze(spark, tables_dir, "order_items")
+    return load_bronze(spark, tables_dir, "order_items", out)
 
 
-def bronze_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_departments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current departments."""
-    return load_bronze(spark, tables_dir, "departments")
+    return load_bronze(spark, tables_dir, "departments", out)
 
 
-def bronze_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_employees(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current employees; the source row version is not loaded."""
-    return load_bronze(spark, tables_dir, "employees")
+    return load_bronze(spark, tables_dir, "employees", out)
 
 
-def bronze_payroll_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_payroll_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current payroll runs."""
-    return load_bronze(spark, tables_dir, "payroll_runs")
+    return load_bronze(spark, tables_dir, "payroll_runs", out)
 
 
-def bronze_payroll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_payroll_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current payroll lines, net pay as sent."""
-    return load_bronze(spark, tables_dir, "payroll_lines")
+    return load_bronze(spark, tables_dir, "payroll_lines", out)
 
 
-def bronze_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_accounts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current CRM accounts."""
-    return load_bronze(spark, tables_dir, "accounts")
+    return load_bronze(spark, tables_dir, "accounts", out)
 
 
-def bronze_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_contacts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current CRM contacts."""
-    return load_bronze(spark, tables_dir, "contacts")
+    return load_bronze(spark, tables_dir, "contacts", out)
 
 
-def bronze_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_opportunities(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current CRM opportunities."""
-    return load_bronze(spark, tables_dir, "opportunities")
+    return load_bronze(spark, tables_dir, "opportunities", out)
 
 
-def bronze_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_warehouses(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current warehouses."""
-    return load_bronze(spark, tables_dir, "warehouses")
+    return load_bronze(spark, tables_dir, "warehouses", out)
 
 
-def bronze_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_sku(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Current SKUs; negative costs are kept (they are flagged elsewhere)."""
-    return load_bronze(spark, tables_dir, "sku")
+    return load_bronze(spark, tables_dir, "sku", out)
 
 
-def bronze_stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_stock_movements(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The stock movement journal."""
-    return load_bronze(spark, tables_dir, "stock_movements")
+    return load_bronze(spark, tables_dir, "stock_movements", out)
 
 
 def route_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,9 +168,10 @@ def route_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.route(raw.distinct())
 
 
-def bronze_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Quarantined raw rows: unroutable, or with fields that fail to cast."""
-    return routing.rejects(read_raw(spark, tables_dir))
+    return outputs.saved(routing.rejects(read_raw(spark, tables_dir)),
+                         outputs.run_folder(spark, "bronze_rejects", out), "rejects")
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tessera.plans.bronze import BronzeSet, bronze_set
 from tessera.plans.lake import silver
 from tessera.plans.models import open_orders
 from tessera.plans.snapshots import dim_customers_from, history_from_raw
+from tessera.sources import outputs
 from tessera.sources.tables import read_raw, read_table
 from tessera.specs import SPECS, spec
 
@@ -233,14 +234,19 @@ def split_constraints(items: DataFrame, orders: DataFrame, products: DataFrame):
     return valid, rejected
 
 
-def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order lines breaking the source's constraints, one row per broken rule."""
+def check_constraints(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Order lines breaking the source's constraints, one row per broken rule.
+
+    Writes ``valid_lines`` and ``rejected_lines`` into the folder ``out``.
+    """
+    folder = outputs.run_folder(spark, "check_constraints", out)
     raw = read_raw(spark, tables_dir)
     bronze = bronze_set(raw, "order_items", "orders", "products")
-    _, rejected = split_constraints(bronze["order_items"],
-                                    bronze["orders"],
-                                    bronze["products"])
-    return rejected
+    valid, rejected = split_constraints(bronze["order_items"],
+                                        bronze["orders"],
+                                        bronze["products"])
+    outputs.saved(valid, folder, "valid_lines")
+    return outputs.saved(rejected, folder, "rejected_lines")
 
 
 # ----------------------------------------------------------- run summary
@@ -272,12 +278,18 @@ def enforce_checks(summary: DataFrame) -> None:
         raise RuntimeError(f"data tests failed: {row.failures} rule(s) failing")
 
 
-def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data test of the run, with a pass/fail summary row."""
+def run_checks(spark: SparkSession, tables_dir: str, stop: bool = False) -> DataFrame:
+    """Every data test of the run, with a pass/fail summary row.
+
+    With ``stop``, a failing test raises an error.
+    """
     # The three reports read the same current rows; checkpointing them to the
     # shared folder computes the merge once instead of once per report.
     rows = current_rows(read_raw(spark, tables_dir)).checkpoint()
-    return run_summary(not_null_report(rows), unique_report(rows), relationship_report(rows))
+    summary = run_summary(not_null_report(rows), unique_report(rows), relationship_report(rows))
+    if stop:
+        enforce_checks(summary)
+    return summary
 
 
 # -------------------------------------------------------------- row counts
@@ -306,14 +318,13 @@ def _count_status(report: DataFrame) -> DataFrame:
         .orderBy("table_name")
 
 
-def row_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of every bronze table, sorted by name."""
-    return table_row_counts(current_rows(read_raw(spark, tables_dir)))
-
-
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a count report as one CSV file with a header (it has one row per table)."""
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def row_count_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Row count of every bronze table, sorted by name; also written as CSV."""
+    # One row per bronze table: small enough for one file.
+    report = table_row_counts(current_rows(read_raw(spark, tables_dir))).coalesce(1)
+    path = f"{outputs.run_folder(spark, 'row_count_report', out)}/row_counts"
+    report.write.option("header", True).csv(path)
+    return spark.read.schema(report.schema).option("header", True).csv(path).orderBy("table_name")
 
 
 def below_minimum(report: DataFrame, minimums: dict[str, int] | None = None,
@@ -338,9 +349,15 @@ def enforce_min_rows(failing: DataFrame) -> None:
 
 
 def assert_min_rows(spark: SparkSession, tables_dir: str,
-                    minimums: dict[str, int] | None = None) -> DataFrame:
-    """Bronze tables below their minimum row count (empty when the gate passes)."""
-    return below_minimum(row_count_report(spark, tables_dir), minimums)
+                    minimums: dict[str, int] | None = None, stop: bool = False) -> DataFrame:
+    """Bronze tables below their minimum row count (empty when the gate passes).
+
+    With ``stop``, any such table raises an error that names them all.
+    """
+    failing = below_minimum(table_row_counts(current_rows(read_raw(spark, tables_dir))), minimums)
+    if stop:
+        enforce_min_rows(failing)
+    return failing
 
 
 def _counts(tables: dict[str, DataFrame | None], alias: str) -> DataFrame | None:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key_desc, not_delete
-from tessera.sources.tables import read_table, write_layer
+from tessera.sources import outputs
+from tessera.sources.tables import read_table
 
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
 
@@ -58,58 +59,51 @@ def gold_dimensions(silver_customers: DataFrame, silver_products: DataFrame):
     return customers, products
 
 
-def write_silver(df: DataFrame, path: str) -> None:
-    """Silver folders are rebuilt in full on every run."""
-    write_layer(df, path, mode="overwrite")
-
-
-def write_gold(orders: DataFrame, customers: DataFrame, products: DataFrame,
-               root: str) -> None:
-    """Overwrite the three gold folders under ``root``."""
-    write_layer(orders, f"{root}/orders", mode="overwrite")
-    write_layer(customers, f"{root}/customers", mode="overwrite")
-    write_layer(products, f"{root}/products", mode="overwrite")
-
-
-def promote(spark: SparkSession, silver_root: str, gold_root: str,
+def promote(spark: SparkSession, silver_folder: str, gold_folder: str,
             tables=("customers", "orders", "products")) -> None:
     """Unchanged silver-to-gold copy of the listed tables."""
     for t in tables:
-        write_layer(spark.read.parquet(f"{silver_root}/{t}"), f"{gold_root}/{t}")
+        outputs.saved(spark.read.parquet(f"{silver_folder}/{t}"), gold_folder, t)
 
 
-def _silver(spark, tables_dir, table, run_date=DEFAULT_RUN_DATE):
-    return silver(read_table(spark, tables_dir, f"lake_{table}"), table, run_date)
+def _silver(spark: SparkSession, tables_dir: str, table: str, run_date: _dt.date, out: str | None) -> DataFrame:
+    """Build one silver table in the folder ``out`` (a new one by default)."""
+    rows = silver(read_table(spark, tables_dir, f"lake_{table}"), table, run_date)
+    return outputs.saved(rows, outputs.run_folder(spark, "lake_silver", out), table)
 
 
-def lake_silver_customers(spark: SparkSession, tables_dir: str,
-                          run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def lake_silver_customers(spark: SparkSession, tables_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+                          out: str | None = None) -> DataFrame:
     """Silver customers from the export."""
-    return _silver(spark, tables_dir, "customers", run_date)
+    return _silver(spark, tables_dir, "customers", run_date, out)
 
 
-def lake_silver_products(spark: SparkSession, tables_dir: str,
-                         run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def lake_silver_products(spark: SparkSession, tables_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+                         out: str | None = None) -> DataFrame:
     """Silver products from the export."""
-    return _silver(spark, tables_dir, "products", run_date)
+    return _silver(spark, tables_dir, "products", run_date, out)
 
 
-def lake_silver_orders(spark: SparkSession, tables_dir: str,
-                       run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def lake_silver_orders(spark: SparkSession, tables_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+                       out: str | None = None) -> DataFrame:
     """Silver orders from the export."""
-    return _silver(spark, tables_dir, "orders", run_date)
+    return _silver(spark, tables_dir, "orders", run_date, out)
 
 
-def lake_silver_order_items(spark: SparkSession, tables_dir: str,
-                            run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+def lake_silver_order_items(spark: SparkSession, tables_dir: str, run_date: _dt.date = DEFAULT_RUN_DATE,
+                            out: str | None = None) -> DataFrame:
     """Silver order lines with the line total computed."""
-    return _silver(spark, tables_dir, "order_items", run_date)
+    return _silver(spark, tables_dir, "order_items", run_date, out)
 
 
-def lake_gold_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold order fact from silver orders and lines."""
-    return gold_orders(_silver(spark, tables_dir, "orders"),
-                       _silver(spark, tables_dir, "order_items"))
+def lake_gold_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Gold order fact from silver orders and lines, written with its two dimensions."""
+    folder = outputs.run_folder(spark, "lake_gold", out)
+    rows = {t: silver(read_table(spark, tables_dir, f"lake_{t}"), t) for t in SILVER_ORDER}
+    customers, products = gold_dimensions(rows["customers"], rows["products"])
+    outputs.saved(customers, folder, "customers")
+    outputs.saved(products, folder, "products")
+    return outputs.saved(gold_orders(rows["orders"], rows["order_items"]), folder, "orders")
 
 
 def dedupe_keys(df: DataFrame, key: str | list[str]) -> DataFrame:
@@ -143,18 +137,20 @@ FROM o LEFT JOIN agg USING (order_id)
 """
 
 
-def lake_gold_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _gold_dimension(spark: SparkSession, tables_dir: str, name: str, out: str | None) -> DataFrame:
+    rows = gold_dimensions(*(silver(read_table(spark, tables_dir, f"lake_{t}"), t)
+                             for t in ("customers", "products")))[name == "products"]
+    return outputs.saved(rows, outputs.run_folder(spark, "lake_gold", out), name)
+
+
+def lake_gold_customers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Gold customer dimension projected from silver customers."""
-    customers, _ = gold_dimensions(_silver(spark, tables_dir, "customers"),
-                                   _silver(spark, tables_dir, "products"))
-    return customers
+    return _gold_dimension(spark, tables_dir, "customers", out)
 
 
-def lake_gold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lake_gold_products(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Gold product dimension projected from silver products."""
-    _, products = gold_dimensions(_silver(spark, tables_dir, "customers"),
-                                  _silver(spark, tables_dir, "products"))
-    return products
+    return _gold_dimension(spark, tables_dir, "products", out)
 
 
 # DuckDB statements of the file-only silver tables: the latest

@@ -6,6 +6,10 @@ lines) and one outcome row per request.  Requests for one key apply in call
 order; each sees the effect of the earlier accepted ones, computed with a
 per-key window instead of a loop.  Requests are joined to tables on the
 table key, so the work is spread over keys.
+
+The jobs at the end of each section read the current tables from the raw log,
+write the rewritten and side tables into the folder ``out`` (a new one by
+default) and return the outcomes.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from tessera.operators.requests import (array_requests, before, last_value,
                                         object_requests, running)
 from tessera.plans.bronze import bronze_from_raw
 from tessera.plans.staging import stage_order_items
+from tessera.sources import outputs
 from tessera.sources.tables import read_raw, read_table
 
 
@@ -34,6 +39,26 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "proc_calls")
 
 
+# Arguments of the routines that may reject a request.
+GUARDED = {
+    "soft_delete_order": {"OrderId": "bigint", "Reason": "string"},
+    "update_order": {"OrderId": "bigint", "Status": "string", "Notes": "string",
+                     "TotalAmount": "decimal(18,4)"},
+    "close_payroll_run": {"RunId": "bigint"},
+    "update_stage": {"OppId": "bigint", "NewStage": "string"},
+    "update_sku_cost": {"SkuId": "bigint", "NewCost": "decimal(18,4)"},
+}
+
+
+def _guarded(calls: DataFrame, routine: str) -> DataFrame:
+    return object_requests(calls, routine, GUARDED[routine])
+
+
+def _current(spark: SparkSession, tables_dir: str, folder: str, name: str) -> DataFrame:
+    """A table as the requests find it, stored so that the raw log is merged once."""
+    return outputs.saved(bronze_from_raw(read_raw(spark, tables_dir), name), folder, f"before/{name}")
+
+
 # ------------------------------------------------------- refresh totals
 
 def refresh_totals(orders: DataFrame, lines: DataFrame, requests: DataFrame) -> Mutation:
@@ -54,14 +79,15 @@ def refresh_totals(orders: DataFrame, lines: DataFrame, requests: DataFrame) ->
     return Mutation(updated, result)
 
 
-def refresh_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_order_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Order totals recomputed from their lines for the requested orders."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "refresh_order_totals", out)
     reqs = object_requests(_calls(spark, tables_dir), "refresh_order_totals",
                            {"OrderId": "string"})
-    return refresh_totals(bronze_from_raw(raw, "orders"),
-                          stage_order_items(bronze_from_raw(raw, "order_items")),
-                          reqs).outcomes
+    m = refresh_totals(_current(spark, tables_dir, folder, "orders"),
+                       stage_order_items(_current(spark, tables_dir, folder, "order_items")), reqs)
+    outputs.saved(m.table, folder, "orders")
+    return m.outcomes
 
 
 # ------------------------------------------------------------- reprice
@@ -92,12 +118,14 @@ def reprice(products: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes, repriced)
 
 
-def reprice_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reprice_by_category(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Repriced active products of accepted category requests."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "reprice_by_category", out)
     reqs = object_requests(_calls(spark, tables_dir), "reprice_category",
                            {"CategoryId": "bigint", "PctIncrease": "decimal(20,10)"})
-    return reprice(bronze_from_raw(raw, "products"), reqs).side
+    m = reprice(_current(spark, tables_dir, folder, "products"), reqs)
+    outputs.saved(m.table, folder, "products")
+    return m.side
 
 
 # ------------------------------------------------------------- upserts
@@ -151,29 +179,30 @@ def upsert_by_code(table: DataFrame, elements: DataFrame, code_col: str, src_cod
     return Mutation(rewritten, outcomes.drop("called_at"))
 
 
-def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Customer upserts on customer code, one outcome per array element."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "upsert_customers", out)
     elements = array_requests(_calls(spark, tables_dir), "upsert_customers",
                               {"CustomerCode": "string", "FullName": "string",
                                "Email": "string", "Country": "string"})
-    m = upsert_by_code(bronze_from_raw(raw, "customers"), elements, "customer_code",
+    m = upsert_by_code(_current(spark, tables_dir, folder, "customers"), elements, "customer_code",
                        "CustomerCode", {"FullName": "full_name", "Email": "email",
                                         "Country": "country"},
-                       "customer_id", insert_defaults={"country": "US"}, rewrite=False)
+                       "customer_id", insert_defaults={"country": "US"})
+    outputs.saved(m.table, folder, "customers")
     return m.outcomes.select("call_id", "pos", "customer_code", "action", "full_name",
                              "email", "country")
 
 
-def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_accounts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Account upserts on account code, one outcome per array element."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "upsert_accounts", out)
     elements = array_requests(_calls(spark, tables_dir), "upsert_accounts",
                               {"AccountCode": "string", "Name": "string",
                                "Region": "string"})
-    m = upsert_by_code(bronze_from_raw(raw, "accounts"), elements, "account_code",
-                       "AccountCode", {"Name": "name", "Region": "region"}, "account_id",
-                       rewrite=False)
+    m = upsert_by_code(_current(spark, tables_dir, folder, "accounts"), elements, "account_code",
+                       "AccountCode", {"Name": "name", "Region": "region"}, "account_id")
+    outputs.saved(m.table, folder, "accounts")
     return m.outcomes.select("call_id", "pos", "account_code", "action", "name", "region")
 
 
@@ -197,13 +226,15 @@ def patch(products: DataFrame, elements: DataFrame) -> Mutation:
     return Mutation(table, touched)
 
 
-def patch_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def patch_products(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Products after all JSON patches, for every existing product named."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "patch_products", out)
     elements = array_requests(_calls(spark, tables_dir), "patch_products",
                               {"ProductId": "bigint", "NewPrice": "decimal(18,4)",
                                "IsActive": "boolean"})
-    return patch(bronze_from_raw(raw, "products"), elements).outcomes
+    m = patch(_current(spark, tables_dir, folder, "products"), elements)
+    outputs.saved(m.table, folder, "products")
+    return m.outcomes
 
 
 def set_prices(products: DataFrame, requests: DataFrame) -> Mutation:
@@ -227,13 +258,16 @@ def set_prices(products: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, hist, hist)
 
 
-def update_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_prices(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Price history of sequential price updates, equal prices included."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "update_prices", out)
     reqs = object_requests(_calls(spark, tables_dir), "update_price",
                            {"ProductId": "bigint", "NewPrice": "decimal(18,4)",
                             "ChangedBy": "string"})
-    return set_prices(bronze_from_raw(raw, "products"), reqs).side
+    m = set_prices(_current(spark, tables_dir, folder, "products"), reqs)
+    outputs.saved(m.table, folder, "products")
+    outputs.appended(m.side, folder, "price_history")
+    return m.side
 
 
 # --------------------------------------------------------- order lines
@@ -303,12 +337,15 @@ def add_lines(orders: DataFrame, lines: DataFrame, requests: DataFrame,
     return Mutation(table, outcomes, new_lines)
 
 
-def append_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_order_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Outcome of each add-lines request with the order total after it."""
-    raw = read_raw(spark, tables_dir)
-    return add_lines(bronze_from_raw(raw, "orders"),
-                     stage_order_items(bronze_from_raw(raw, "order_items")),
-                     order_line_requests(_calls(spark, tables_dir))).outcomes
+    folder = outputs.run_folder(spark, "append_order_lines", out)
+    m = add_lines(_current(spark, tables_dir, folder, "orders"),
+                  stage_order_items(_current(spark, tables_dir, folder, "order_items")),
+                  order_line_requests(_calls(spark, tables_dir)), with_side=True)
+    outputs.saved(m.table, folder, "orders")
+    outputs.appended(m.side.drop("call_id", "called_at", "pos"), folder, "order_items")
+    return m.outcomes
 
 
 # ------------------------------------------------------------- notes
@@ -330,11 +367,13 @@ def add_notes(orders: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, result)
 
 
-def append_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_notes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Notes of every requested order after the tags were appended."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "append_notes", out)
     reqs = object_requests(_calls(spark, tables_dir), "append_notes", {"OrderId": "bigint"})
-    return add_notes(bronze_from_raw(raw, "orders"), reqs).outcomes
+    m = add_notes(_current(spark, tables_dir, folder, "orders"), reqs)
+    outputs.saved(m.table, folder, "orders")
+    return m.outcomes
 
 
 # --------------------------------------------------------- soft delete
@@ -358,12 +397,14 @@ def soft_delete(orders: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes, archive)
 
 
-def soft_delete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def soft_delete_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Outcome of each soft-delete request."""
-    raw = read_raw(spark, tables_dir)
-    reqs = object_requests(_calls(spark, tables_dir), "soft_delete_order",
-                           {"OrderId": "bigint", "Reason": "string"})
-    return soft_delete(bronze_from_raw(raw, "orders"), reqs).outcomes
+    folder = outputs.run_folder(spark, "soft_delete_orders", out)
+    reqs = _guarded(_calls(spark, tables_dir), "soft_delete_order")
+    m = soft_delete(_current(spark, tables_dir, folder, "orders"), reqs)
+    outputs.saved(m.table, folder, "orders")
+    outputs.saved(m.side, folder, "order_archive")
+    return m.outcomes
 
 
 # ------------------------------------------------------- order updates
@@ -394,13 +435,13 @@ def patch_orders(orders: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes.drop("called_at"))
 
 
-def update_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Outcome and resulting values of each order update request."""
-    raw = read_raw(spark, tables_dir)
-    reqs = object_requests(_calls(spark, tables_dir), "update_order",
-                           {"OrderId": "bigint", "Status": "string", "Notes": "string",
-                            "TotalAmount": "decimal(18,4)"})
-    return patch_orders(bronze_from_raw(raw, "orders"), reqs).outcomes
+    folder = outputs.run_folder(spark, "update_orders", out)
+    reqs = _guarded(_calls(spark, tables_dir), "update_order")
+    m = patch_orders(_current(spark, tables_dir, folder, "orders"), reqs)
+    outputs.saved(m.table, folder, "orders")
+    return m.outcomes
 
 
 # ------------------------------------------------------- payroll runs
@@ -420,11 +461,13 @@ def close_runs(runs: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes)
 
 
-def close_payroll_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def close_payroll_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """'Closed' or 'Not found' for each close request."""
-    raw = read_raw(spark, tables_dir)
-    reqs = object_requests(_calls(spark, tables_dir), "close_payroll_run", {"RunId": "bigint"})
-    return close_runs(bronze_from_raw(raw, "payroll_runs"), reqs).outcomes
+    folder = outputs.run_folder(spark, "close_payroll_runs", out)
+    reqs = _guarded(_calls(spark, tables_dir), "close_payroll_run")
+    m = close_runs(_current(spark, tables_dir, folder, "payroll_runs"), reqs)
+    outputs.saved(m.table, folder, "payroll_runs")
+    return m.outcomes
 
 
 # ------------------------------------------------------------- stages
@@ -456,12 +499,13 @@ def move_stages(opportunities: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes.drop("called_at"))
 
 
-def update_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_stages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Outcome and resulting stage of each stage move."""
-    raw = read_raw(spark, tables_dir)
-    reqs = object_requests(_calls(spark, tables_dir), "update_stage",
-                           {"OppId": "bigint", "NewStage": "string"})
-    return move_stages(bronze_from_raw(raw, "opportunities"), reqs).outcomes
+    folder = outputs.run_folder(spark, "update_stages", out)
+    reqs = _guarded(_calls(spark, tables_dir), "update_stage")
+    m = move_stages(_current(spark, tables_dir, folder, "opportunities"), reqs)
+    outputs.saved(m.table, folder, "opportunities")
+    return m.outcomes
 
 
 # ------------------------------------------------------ stock movements
@@ -479,16 +523,18 @@ def new_movements(requests: DataFrame, base) -> DataFrame:
     return assign_ids(rows, ["called_at", "call_id"], base, "mov_id").drop("called_at")
 
 
-def insert_stock_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def insert_stock_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Movements appended by stock-order requests, with their new ids."""
-    raw = read_raw(spark, tables_dir)
+    folder = outputs.run_folder(spark, "insert_stock_orders", out)
     reqs = object_requests(_calls(spark, tables_dir), "insert_stock_order",
                            {"WhId": "bigint", "SkuId": "bigint", "QtyChange": "bigint",
                             "Reason": "string"})
-    journal = bronze_from_raw(raw, "stock_movements")
+    journal = _current(spark, tables_dir, folder, "stock_movements")
     base = journal.agg(F.max("mov_id")).first()[0] or 0
-    return new_movements(reqs, base).select("call_id", "wh_id", "sku_id", "qty_change",
+    rows = new_movements(reqs, base).select("call_id", "wh_id", "sku_id", "qty_change",
                                             "reason", "mov_date", "mov_id")
+    outputs.appended(rows.drop("call_id"), folder, "stock_movements")
+    return rows
 
 
 # ------------------------------------------------------------ SKU costs
@@ -517,12 +563,13 @@ def set_costs(skus: DataFrame, requests: DataFrame) -> Mutation:
     return Mutation(table, outcomes.drop("called_at"))
 
 
-def update_sku_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_sku_costs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Outcome and resulting cost of each SKU cost update."""
-    raw = read_raw(spark, tables_dir)
-    reqs = object_requests(_calls(spark, tables_dir), "update_sku_cost",
-                           {"SkuId": "bigint", "NewCost": "decimal(18,4)"})
-    return set_costs(bronze_from_raw(raw, "sku"), reqs).outcomes
+    folder = outputs.run_folder(spark, "update_sku_costs", out)
+    reqs = _guarded(_calls(spark, tables_dir), "update_sku_cost")
+    m = set_costs(_current(spark, tables_dir, folder, "sku"), reqs)
+    outputs.saved(m.table, folder, "sku")
+    return m.outcomes
 
 
 # -------------------------------------------------------- rejections
@@ -555,15 +602,27 @@ def raise_on_rejections(rows: DataFrame, fail: bool) -> None:
         raise RuntimeError("mutation requests were rejected; see the audit log")
 
 
-def log_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit rows for every rejected or unknown mutation request."""
+def log_rejections(spark: SparkSession, tables_dir: str, out: str | None = None,
+                   fail: bool = False) -> DataFrame:
+    """Audit rows for every rejected or unknown mutation request.
+
+    They are added to the table ``audit_log``; with ``fail``, any rejection then
+    stops the run.
+    """
+    folder = outputs.run_folder(spark, "log_rejections", out)
     calls = _calls(spark, tables_dir)
-    outcomes = {
-        "soft_delete_order": (soft_delete_orders(spark, tables_dir), "order_id"),
-        "update_order": (update_orders(spark, tables_dir), "order_id"),
-        "close_payroll_run": (close_payroll_runs(spark, tables_dir), "run_id"),
-        "update_stage": (update_stages(spark, tables_dir), "opp_id"),
-        "update_sku_cost": (update_sku_costs(spark, tables_dir), "sku_id"),
-        "add_order_lines": (append_order_lines(spark, tables_dir), "order_id"),
+    now = {name: _current(spark, tables_dir, folder, name)
+           for name in ("orders", "order_items", "payroll_runs", "opportunities", "sku")}
+    judged = {
+        "soft_delete_order": (soft_delete(now["orders"], _guarded(calls, "soft_delete_order")), "order_id"),
+        "update_order": (patch_orders(now["orders"], _guarded(calls, "update_order")), "order_id"),
+        "close_payroll_run": (close_runs(now["payroll_runs"], _guarded(calls, "close_payroll_run")), "run_id"),
+        "update_stage": (move_stages(now["opportunities"], _guarded(calls, "update_stage")), "opp_id"),
+        "update_sku_cost": (set_costs(now["sku"], _guarded(calls, "update_sku_cost")), "sku_id"),
+        "add_order_lines": (add_lines(now["orders"], stage_order_items(now["order_items"]),
+                                      order_line_requests(calls)), "order_id"),
     }
-    return rejection_rows(outcomes, calls)
+    rows = rejection_rows({routine: (m.outcomes, key) for routine, (m, key) in judged.items()}, calls)
+    outputs.appended(rows, folder, "audit_log")
+    raise_on_rejections(rows, fail)
+    return rows

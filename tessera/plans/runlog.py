@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.routing import source_table_expr
+from tessera.sources import outputs
 from tessera.sources.tables import read_raw
 
 
@@ -28,15 +29,16 @@ def ingestion_entries(raw: DataFrame) -> DataFrame:
         "row_count", "first_loaded_at", F.lit("LOADED").alias("status"))
 
 
-def ingestion_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landed file: source, target table, load type, row count."""
-    return ingestion_entries(read_raw(spark, tables_dir))
+def ingestion_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per landed file: source, target table, load type, row count.
 
-
-def write_ingestion_log(entries: DataFrame, path: str) -> None:
-    """Append entries partitioned by the date of their first load."""
-    (entries.withColumn("event_date", F.to_date("first_loaded_at"))
-            .write.mode("append").partitionBy("event_date").parquet(path))
+    The entries are added to the table ``ingestion_log`` in the folder ``out``,
+    by the date of their first load.
+    """
+    entries = ingestion_entries(read_raw(spark, tables_dir))
+    outputs.appended(entries.withColumn("event_date", F.to_date("first_loaded_at")),
+                     outputs.run_folder(spark, "ingestion_log", out), "ingestion_log", ("event_date",))
+    return entries
 
 
 def run_entries(raw: DataFrame) -> DataFrame:
@@ -50,14 +52,11 @@ def run_entries(raw: DataFrame) -> DataFrame:
                         "rows_loaded", "loaded_at", F.lit("SUCCESS").alias("status")))
 
 
-def run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows loaded per hourly run and source database."""
-    return run_entries(read_raw(spark, tables_dir))
-
-
-def write_run_metadata(entries: DataFrame, path: str) -> None:
-    """Append to the run log."""
-    entries.write.mode("append").parquet(path)
+def run_metadata(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Rows loaded per hourly run and source database, also added to ``run_log``."""
+    entries = run_entries(read_raw(spark, tables_dir))
+    outputs.appended(entries, outputs.run_folder(spark, "run_metadata", out), "run_log")
+    return entries
 
 
 # DuckDB statement of the hourly run log.

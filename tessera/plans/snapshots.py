@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import history, routing
+from tessera.sources import outputs
 from tessera.sources.tables import read_raw
 from tessera.specs import spec
 
@@ -107,9 +108,10 @@ def dim_customers_from(customers_history: DataFrame) -> DataFrame:
                       F.col("updated_at").alias("_last_changed_at"))
 
 
-def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Customer dimension: the current version of every customer."""
-    return dim_customers_from(_history(spark, tables_dir, "customers"))
+    return outputs.saved(dim_customers_from(_history(spark, tables_dir, "customers")),
+                         outputs.run_folder(spark, "dim_customers", out), "dim_customers")
 
 
 def dim_products_from(products_history: DataFrame, categories: DataFrame) -> DataFrame:
@@ -122,12 +124,12 @@ def dim_products_from(products_history: DataFrame, categories: DataFrame) -> Dat
                        F.col("valid_from").alias("_valid_from")))
 
 
-def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Product dimension with the name and description of each product's category."""
     from tessera.plans.bronze import bronze_from_raw
     raw = read_raw(spark, tables_dir)
-    return dim_products_from(history_from_raw(raw, "products"),
-                             bronze_from_raw(raw, "categories"))
+    rows = dim_products_from(history_from_raw(raw, "products"), bronze_from_raw(raw, "categories"))
+    return outputs.saved(rows, outputs.run_folder(spark, "dim_products", out), "dim_products")
 
 
 def sku_cost_as_of(spark: SparkSession, tables_dir: str,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key_desc
+from tessera.sources import outputs
 from tessera.sources.tables import write_layer
 
 
@@ -39,13 +40,13 @@ def write_extract(df: DataFrame, path: str, run_ts: _dt.datetime, cursor_col: st
                   last_max, incremental: bool = True):
     """Write an extract into ``ingest_date`` folders and return the new cursor.
 
-    Incremental runs append; a full run overwrites.  The cursor is taken from
+    Incremental runs append; a full run makes a new table.  The cursor is taken from
     the rows actually written (read back from this run's folder), so a
     failure between write and read can never advance it past unwritten rows;
     with nothing written it stays at ``last_max``.
     """
     stamped = stamp_ingest_date(df, run_ts)
-    stamped.write.mode("append" if incremental else "overwrite") \
+    stamped.write.mode("append" if incremental else "errorifexists") \
         .partitionBy("ingest_date").parquet(path)
     spark = df.sparkSession
     written = spark.read.parquet(path).where(
@@ -58,11 +59,21 @@ def write_extract(df: DataFrame, path: str, run_ts: _dt.datetime, cursor_col: st
 
 def incremental_extract(spark: SparkSession, tables_dir: str,
                         last_max: _dt.datetime = _dt.datetime(2025, 7, 1),
-                        run_ts: _dt.datetime = _dt.datetime(2026, 1, 1)) -> DataFrame:
-    """Orders changed after the saved cursor, stamped with the ingest date."""
+                        run_ts: _dt.datetime = _dt.datetime(2026, 1, 1),
+                        out: str | None = None) -> DataFrame:
+    """Orders changed after the saved cursor, stamped with the ingest date.
+
+    They are added to the table ``orders`` in the folder ``out``; the cursor for
+    the next run is added to ``cursors``.
+    """
     from tessera.sources.tables import read_table
     src = read_table(spark, tables_dir, "lake_orders")
-    return stamp_ingest_date(extract_incremental(src, "updated_at", last_max), run_ts)
+    rows = extract_incremental(src, "updated_at", last_max)
+    folder = outputs.run_folder(spark, "incremental_extract", out)
+    mark = write_extract(rows, f"{folder}/orders", run_ts, "updated_at", last_max)
+    outputs.appended(spark.createDataFrame([(run_ts, mark)], "run_ts timestamp_ntz, last_max timestamp_ntz"),
+                     folder, "cursors")
+    return stamp_ingest_date(rows, run_ts)
 
 
 # ------------------------------------------------------------ connector sync
@@ -75,20 +86,23 @@ def sync_dedup(df: DataFrame, key: str, cursor: str, tie_break: list[str]) -> Da
 def write_sync(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Destination write: Parquet with Snappy, or CSV / JSON lines by name."""
     if fmt == "parquet":
-        write_layer(df, path, mode="overwrite", compression="snappy")
+        write_layer(df, path, mode="errorifexists", compression="snappy")
     elif fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.option("header", True).csv(path)
     elif fmt == "jsonl":
-        df.write.mode("overwrite").json(path)
+        df.write.json(path)
     else:
         raise ValueError(f"unknown destination format {fmt!r}")
 
 
-def sync_customers_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sync_customers_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append-dedup sync of customers: newest row per customer by cursor."""
     from tessera.sources.tables import read_table
-    return sync_dedup(read_table(spark, tables_dir, "lake_customers"), "customer_id",
+    rows = sync_dedup(read_table(spark, tables_dir, "lake_customers"), "customer_id",
                       "updated_at", ["dms_commit_ts"])
+    path = f"{outputs.run_folder(spark, 'sync_customers', out)}/customers"
+    write_sync(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # ------------------------------------------------------ landing promotion

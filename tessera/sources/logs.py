@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.outputs import run_folder
+
 
 def append_log(df: DataFrame, path: str, date_col: str) -> None:
     """Append rows to a log partitioned by ``date_col``."""
@@ -49,12 +51,17 @@ ACTIVITY_COLUMNS = ["activity_id", "activity_ts", "activity_date", "entity_type"
 def activity_log_range(spark: SparkSession, tables_dir: str,
                        start: _dt.date = _dt.date(2025, 6, 1),
                        end: _dt.date = _dt.date(2025, 6, 30),
-                       as_of: _dt.datetime | None = None) -> DataFrame:
-    """CRM activities of a date range as known at a time, once per activity."""
+                       as_of: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """CRM activities of a date range as known at a time, once per activity.
+
+    The landed log is first added to ``activity_log`` by date, so that only the
+    folders of the range are read.
+    """
     from tessera.sources.tables import read_table
-    log = read_table(spark, tables_dir, "crm_activity_log")
-    return log_range(log, "activity_date", start, end, "activity_ts", as_of,
-                     "activity_id").select(*ACTIVITY_COLUMNS)
+    path = f"{run_folder(spark, 'activity_log', out)}/activity_log"
+    append_log(read_table(spark, tables_dir, "crm_activity_log"), path, "activity_date")
+    return read_log(spark, path, "activity_date", start, end, "activity_ts", as_of,
+                    "activity_id").select(*ACTIVITY_COLUMNS)
 
 
 # DuckDB statement of the activity range read (copies are identical).
