@@ -18,7 +18,7 @@ from tessera.sources.outputs import run_folder
 
 def append_log(df: DataFrame, path: str, date_col: str) -> None:
     """Append rows to a log partitioned by ``date_col``."""
-    df.write.mode("append").partitionBy(date_col).parquet(path)
+    df.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def log_range(log: DataFrame, date_col: str, start, end, ts_col: str | None = None,

@@ -20,10 +20,15 @@ def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
 def saved(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a new table and read it back, so that what follows starts from its files."""
     path = f"{folder}/{name}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    _by_folder(df, partition_by).write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def appended(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Add rows to a table that may exist already."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(f"{folder}/{name}")
+    _by_folder(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(f"{folder}/{name}")
+
+
+def _by_folder(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Gather the rows of a folder in few files; Spark splits those of large folders."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
