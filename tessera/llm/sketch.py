@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1 / 8
+# Half of the hashes: a text of twenty words has 16 shingles, and with much fewer
+# kept, none may be common to two texts that are alike.
+KEPT_SHARE = 1 / 2
 LEAST_HASH = -(1 << 63)
 
 

@@ -23,7 +23,26 @@ def test_estimates_follow_the_shared_shingles(spark):
                     F.size("x")).orderBy("id").collect()
     for (like, part, size), (true_like, true_part) in zip(got, want):
         assert abs(like - true_like) < 0.15 and abs(part - true_part) < 0.2
-        assert 180 < size < 320
+        assert 900 < size < 1100
+
+
+def test_short_texts_that_are_alike(spark):
+    rng = random.Random(5)
+    shingles = lambda t: {tuple(t[i:i + 5]) for i in range(len(t) - 4)}
+    rows, want = [], {}
+    for i in range(1600):
+        n = (10, 20, 40, 80)[i % 4]
+        a = [str(rng.randrange(10 ** 6)) for _ in range(n)]
+        b = a[:n - n // 3] + [str(rng.randrange(10 ** 6)) for _ in range(n // 3)]
+        rows.append((i, " ".join(a), " ".join(b)))
+        want[i] = len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    df = sketch.with_fingerprint(sketch.with_fingerprint(df, "a", "x"), "b", "y")
+    got = dict(df.select("id", sketch.likeness(F.col("x"), F.col("y"))).collect())
+    for k, (error, missed) in enumerate([(0.2, 0.15), (0.12, 0.01), (0.08, 0), (0.06, 0)]):
+        ids = range(k, len(rows), 4)
+        assert sum(abs(got[i] - want[i]) for i in ids) < error * len(ids)
+        assert sum(got[i] == 0 for i in ids) <= missed * len(ids)
 
 
 def test_odd_texts_and_merging(spark):
