@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +56,27 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(total)
 
 
+@cache
+def masks_for(count: int) -> tuple[str, ...]:
+    """The masks that find an item of so many words.
+
+    An item shorter than the window is compared as a whole. Its words are dealt
+    into two groups more than words may be replaced, and each mask ignores as
+    many groups as that, so one of them ignores every replaced word.
+    """
+    if count >= WINDOW_WORDS:
+        return MASKS
+    replaced = sum(count - n >= LEAST_ALIKE * count for n in range(1, count))
+    return tuple("".join("0" if i % (replaced + 2) in ignored else "1" for i in range(count))
+                 for ignored in combinations(range(replaced + 2), replaced) if count)
+
+
 def build_seeds(items: list[tuple[int, bytes]]) -> Seeds:
-    """Seeds of a block of items; one shorter than the longest mask is also
-    looked for as a whole."""
+    """Seeds of a block of items."""
     words = [word_hashes(text.translate(FOLD))[2] for _, text in items]
-    longest = max(map(len, MASKS))
-    whole = {"1" * len(w) for w in words if 0 < len(w) < longest}
-    masks = [*MASKS, *sorted(whole)]
+    masks = sorted({mask for w in words for mask in masks_for(len(w))})
     parts = [(seed_hashes(w, mask), i) for mask in masks for i, w in enumerate(words)
-             if mask in MASKS or len(w) == len(mask)]
+             if mask in masks_for(len(w))]
     hashes = np.concatenate([h for h, _ in parts] or [np.zeros(0, np.uint64)])
     item = np.concatenate([np.full(len(h), i) for h, i in parts] or [np.zeros(0, int)])
     place = np.concatenate([np.arange(len(h)) for h, _ in parts] or [np.zeros(0, int)])

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from tessera.llm import decontaminate
 
@@ -26,3 +27,16 @@ def test_passages_are_found_and_clean_texts_left(spark, monkeypatch):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 10, 11, 12, 13, 14]
     assert decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
     assert decontaminate.contaminated(docs.where("false"), benchmark).count() == 0
+
+
+def test_every_allowed_set_of_replaced_words_is_found():
+    for count in range(1, 16):
+        item = [f"w{i}" for i in range(count)]
+        seeds = decontaminate.build_seeds([(7, " ".join(item).encode())])
+        span = min(count, decontaminate.WINDOW_WORDS)
+        for replaced in range(min(span, 3) + 1):
+            for places in combinations(range(span), replaced):
+                text = ["x", *("other" if i in places else w for i, w in enumerate(item[:span])), "y"]
+                words = decontaminate.word_hashes(" ".join(text).encode())[2]
+                want = {7: span - replaced} if span - replaced >= 0.8 * span else {}
+                assert decontaminate.overlaps(words, seeds) == want
