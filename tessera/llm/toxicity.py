@@ -28,6 +28,8 @@ BEGINNINGS = (4, 6)
 EPOCHS = 10
 BATCH = 32
 KEPT_WORDS = 150_000
+# Logits are counted in steps of a hundredth.
+STEPS = 100
 # Characters other than letters, digits and bytes of longer UTF-8 characters part words.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -117,12 +119,12 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
 
-def fit(texts: list[bytes], toxic: np.ndarray, languages: list[str], weights: np.ndarray,
-        seed: int = 7) -> Model:
-    """Train on four fifths of the rows and calibrate on the rest.
+def fit(texts: list[bytes], toxic: np.ndarray, languages: list[str],
+        seed: int = 7) -> tuple[Model, np.ndarray]:
+    """Train on four fifths of the rows; return the model and which rows it learned from.
 
-    ``weights`` say how many labelled rows each row stands for. Languages are
-    only used to learn what texts of each look like and where to cut them.
+    The rest is left for calibration. Languages are only used to learn what
+    texts of each look like.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
@@ -141,8 +143,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, languages: list[str], weights: np
                 known[w] = buckets_of(w)
         rows.append(np.array([known[w] for w in words], dtype=np.int32))
     _train(model, rows, toxic, kept, rng)
-    _calibrate(model, texts, toxic, weights, order[:len(order) // 5])
-    return model
+    return model, kept
 
 
 def _train(model: Model, rows: list[np.ndarray], toxic: np.ndarray, kept: np.ndarray, rng) -> None:
@@ -207,25 +208,45 @@ def _language_words(texts: list[bytes], languages: list[str]):
     return {w: (v - v.mean()).astype(np.float32) for w, v in table.items()}, names
 
 
-def _calibrate(model: Model, texts, toxic, weights, rows) -> None:
+def _calibrate(model: Model, labelled: DataFrame, counts: dict[int, int]) -> None:
     """Cut each language where the F1 measure is best; with few toxic rows to
-    go by, where it is best over all languages."""
-    scorer = Scorer(model)
-    raw = [scorer.raw(texts[i]) for i in rows]
-    values, spoken = np.array([v for v, _ in raw]), np.array([s for _, s in raw])
-    overall = _best_cut(values, toxic[rows], weights[rows])
+    go by, where it is best over all languages.
+
+    ``labelled`` holds texts that the model has not learned from. Only counts
+    of their scores, in steps of 1 / ``STEPS``, are gathered. ``counts`` says
+    how many labelled rows of each class there are in all.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    schema = pa.schema([("toxic", pa.int32()), ("language", pa.int32()), ("step", pa.int32())])
+
+    def run(batches):
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            raw = [scorer.raw(text) for text in utf8(batch.column("text"))]
+            steps = [round(STEPS * min(max(value, -30), 30)) for value, _ in raw]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array([s for _, s in raw], pa.int32()),
+                 pa.array(steps, pa.int32())], schema=schema)
+
+    found = labelled.select(F.col("toxic").cast("int"), "text") \
+        .mapInArrow(run, "toxic int, language int, step int") \
+        .groupBy("toxic", "language", "step").count().collect()
+    toxic, spoken, steps, rows = np.array(found, dtype=np.int64).reshape(-1, 4).T
+    share = {kind: counts.get(kind, 0) / max(1, rows[toxic == kind].sum()) for kind in (0, 1)}
+    weights = rows * np.where(toxic == 1, share[1], share[0])
+    overall = _best_cut(steps / STEPS, toxic, weights)
     for language in range(len(model.cuts)):
         own = spoken == language
-        enough = toxic[rows][own].sum() >= 20
-        model.cuts[language] = _best_cut(values[own], toxic[rows][own], weights[rows][own]) \
+        enough = rows[own & (toxic == 1)].sum() >= 20
+        model.cuts[language] = _best_cut(steps[own] / STEPS, toxic[own], weights[own]) \
             if enough else overall
 
 
 def _best_cut(values: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
     if not 0 < toxic.sum() < len(toxic):
         return 0.0
-    order = np.argsort(-values, kind="stable")
-    values, hit, weight = values[order], toxic[order] * weights[order], weights[order]
+    values, slot = np.unique(-values, return_inverse=True)
+    values, hit, weight = -values, np.bincount(slot, toxic * weights), np.bincount(slot, weights)
     f1 = 2 * np.cumsum(hit) / (np.cumsum(weight) + hit.sum())
     best = np.flatnonzero(f1 == f1.max())[-1]
     below = values[best + 1] if best + 1 < len(values) else values[best] - 1
@@ -236,8 +257,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     """Fit the classifier on at most ``rows`` labelled documents of each class.
 
     They are drawn by a hash of doc_id, so the same tables give the same model.
-    Labels without a document, or other than 0 and 1, are left out. Without any
-    labelled document every text gets the same score, below the cut.
+    All labelled documents that it has not learned from say where to cut each
+    language. Labels without a document, or other than 0 and 1, are left out.
+    Without any labelled document every text gets the same score, below the cut.
     """
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")) \
         .agg(F.max("toxic").alias("toxic"))
@@ -248,15 +270,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
         drawn = part if drawn is None else drawn.union(part)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    sample = sorted(texts.join(drawn, "doc_id").collect(), key=lambda r: (r.doc_id, r.text or ""))
+    sample = sorted(texts.join(F.broadcast(drawn), "doc_id").collect(), key=lambda r: (r.doc_id, r.text or ""))
     if not sample:
         return Model(np.zeros((BUCKETS, SIZE), np.float32),
                      {w: np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS},
                      np.zeros(len(WIDTHS) * FILTERS, np.float32), -1.0, {}, np.zeros(1, np.float32))
     toxic = np.array([r.toxic for r in sample], dtype=np.float64)
-    share = {kind: counts[kind] / max(1, (toxic == kind).sum()) for kind in counts}
-    return fit([(r.text or "").encode() for r in sample], toxic, [r.lang for r in sample],
-               np.array([share[r.toxic] for r in sample]))
+    model, learned = fit([(r.text or "").encode() for r in sample], toxic, [r.lang for r in sample])
+    seen = docs.sparkSession.createDataFrame([(sample[i].doc_id,) for i in learned], "doc_id bigint")
+    others = known.join(F.broadcast(seen), "doc_id", "left_anti")
+    _calibrate(model, texts.join(others, "doc_id"), counts)
+    return model
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:

@@ -31,6 +31,23 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert toxicity.scored(docs.where("false"), model).count() == 0
 
 
+def test_a_rare_language_with_many_labels_gets_its_own_cut(spark):
+    rng = random.Random(3)
+    plain = {"en": ["stone", "river", "cloud", "tree"], "de": ["stein", "fluss", "wolke", "baum"]}
+    rows, labels = [], []
+    for i in range(4000):
+        lang, toxic = "de" if i % 25 == 0 else "en", int(rng.random() < 0.4)
+        words = [rng.choice(plain[lang]) for _ in range(20)]
+        # A stand-in for an insult, made up for the test. In German texts it is often harmless.
+        if toxic or lang == "de" and rng.random() < 0.5:
+            words[rng.randrange(20)] = "grumbolt"
+        rows.append((i, " ".join(words), lang, None, None, None))
+        labels.append((i, toxic))
+    model = toxicity.train(spark.createDataFrame(rows, SCHEMA),
+                           spark.createDataFrame(labels, "doc_id bigint, toxic int"), rows=60)
+    assert len(set(model.cuts.tolist())) == 2
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = spark.createDataFrame([(1, "a", "en", None, None, None), (None, "b", None, None, None, None)], SCHEMA)
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
