@@ -5,7 +5,9 @@ suffixes that begin at their common anchor are sorted. Prefix sums of a
 polynomial hash tell in constant time whether two stretches are equal, so a
 binary search finds how far two suffixes agree, and a merge sort needs only
 logarithmic time for each comparison. The extension to the left is found in the
-same way. Every match that a hash reports is checked byte by byte.
+same way. Every match that a hash reports in a shard is checked byte by byte.
+Whole pieces of text with equal 64-bit hashes count as copies and are not
+compared.
 """
 
 from __future__ import annotations
