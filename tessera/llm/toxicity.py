@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import utf8
+from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 REJECT_FROM = 0.3
@@ -30,6 +31,8 @@ BATCH = 32
 KEPT_WORDS = 150_000
 # Logits are counted in steps of a hundredth.
 STEPS = 100
+# The common cut weighs as much as this many toxic texts of a language.
+COMMON_TEXTS = 20
 # Characters other than letters, digits and bytes of longer UTF-8 characters part words.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -50,10 +53,10 @@ def logit(p: float) -> float:
 
 @dataclass
 class Model:
-    """Weights, and what the calibration by language needs.
+    """Weights of the network, and what tells languages apart.
 
-    ``languages`` maps frequent words to one log frequency for each language;
-    ``cuts`` holds the logit at which texts of each language are rejected.
+    ``languages`` maps frequent words to one log frequency for each of the
+    ``spoken`` languages.
     """
 
     embeddings: np.ndarray
@@ -61,7 +64,7 @@ class Model:
     output: np.ndarray
     bias: float
     languages: dict[bytes, np.ndarray]
-    cuts: np.ndarray
+    spoken: int
 
 
 class Scorer:
@@ -70,7 +73,7 @@ class Scorer:
     def __init__(self, model: Model):
         self._model = model
         self._mix = np.concatenate([model.filters[w][j] for w in WIDTHS for j in range(w)], axis=1)
-        self._nothing = np.zeros(len(model.cuts), dtype=np.float32)
+        self._nothing = np.zeros(model.spoken, dtype=np.float32)
         self._start()
 
     def _start(self) -> None:
@@ -112,12 +115,6 @@ class Scorer:
         pooled = np.maximum(top, 0)
         return float(pooled @ self._model.output + self._model.bias), int(spoken.argmax())
 
-    def score(self, text: bytes) -> float:
-        """Toxicity from 0 to 1; ``REJECT_FROM`` is the cut for every language."""
-        value, language = self.raw(text)
-        value += logit(REJECT_FROM) - self._model.cuts[language]
-        return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
-
 
 def fit(texts: list[bytes], toxic: np.ndarray, languages: list[str],
         seed: int = 7) -> tuple[Model, np.ndarray]:
@@ -133,7 +130,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, languages: list[str],
     model = Model(rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32),
                   {w: rng.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS},
                   rng.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32),
-                  0.0, frequent, np.zeros(len(names), dtype=np.float32))
+                  0.0, frequent, len(names))
     known: dict[bytes, list[int]] = {}
     rows = []
     for text in texts:
@@ -208,38 +205,26 @@ def _language_words(texts: list[bytes], languages: list[str]):
     return {w: (v - v.mean()).astype(np.float32) for w, v in table.items()}, names
 
 
-def _calibrate(model: Model, labelled: DataFrame, counts: dict[int, int]) -> None:
-    """Cut each language where the F1 measure is best; with few toxic rows to
-    go by, where it is best over all languages.
+def language_cuts(logits: DataFrame, labels: DataFrame, spoken: int) -> np.ndarray:
+    """The logit from which texts of each language are rejected.
 
-    ``labelled`` holds texts that the model has not learned from. Only counts
-    of their scores, in steps of 1 / ``STEPS``, are gathered. ``counts`` says
-    how many labelled rows of each class there are in all.
+    It is where the F1 measure of the labelled texts in ``logits`` is best. The fewer
+    toxic ones a language has, the closer its cut is to the one that is best over all
+    languages. ``labels`` (``doc_id, toxic, weight``) says how many labelled texts each
+    one stands for. Only counts of logits, in steps of 1 / ``STEPS``, are gathered.
     """
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("toxic", pa.int32()), ("language", pa.int32()), ("step", pa.int32())])
-
-    def run(batches):
-        scorer = Scorer(shared.value)
-        for batch in batches:
-            raw = [scorer.raw(text) for text in utf8(batch.column("text"))]
-            steps = [round(STEPS * min(max(value, -30), 30)) for value, _ in raw]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([s for _, s in raw], pa.int32()),
-                 pa.array(steps, pa.int32())], schema=schema)
-
-    found = labelled.select(F.col("toxic").cast("int"), "text") \
-        .mapInArrow(run, "toxic int, language int, step int") \
-        .groupBy("toxic", "language", "step").count().collect()
-    toxic, spoken, steps, rows = np.array(found, dtype=np.int64).reshape(-1, 4).T
-    share = {kind: counts.get(kind, 0) / max(1, rows[toxic == kind].sum()) for kind in (0, 1)}
-    weights = rows * np.where(toxic == 1, share[1], share[0])
+    step = F.round(F.greatest(F.least("logit", F.lit(30)), F.lit(-30)) * STEPS).cast("int").alias("step")
+    found = logits.join(labels, "doc_id").groupBy("toxic", "language", step).agg(
+        F.count(F.lit(1)), F.sum("weight")).collect()
+    toxic, spoken_in, steps, rows, weights = np.array(found, dtype=np.float64).reshape(-1, 5).T
     overall = _best_cut(steps / STEPS, toxic, weights)
-    for language in range(len(model.cuts)):
-        own = spoken == language
-        enough = rows[own & (toxic == 1)].sum() >= 20
-        model.cuts[language] = _best_cut(steps[own] / STEPS, toxic[own], weights[own]) \
-            if enough else overall
+    cuts = np.full(spoken, overall)
+    for language in range(spoken):
+        own = spoken_in == language
+        known = rows[own & (toxic == 1)].sum()
+        cut = _best_cut(steps[own] / STEPS, toxic[own], weights[own]) if known else overall
+        cuts[language] = (known * cut + COMMON_TEXTS * overall) / (known + COMMON_TEXTS)
+    return cuts
 
 
 def _best_cut(values: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
@@ -253,17 +238,16 @@ def _best_cut(values: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> flo
     return float((values[best] + below) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit the classifier on at most ``rows`` labelled documents of each class.
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Model, DataFrame]:
+    """Fit the network on at most ``rows`` labelled documents of each class.
 
-    They are drawn by a hash of doc_id, so the same tables give the same model.
-    All labelled documents that it has not learned from say where to cut each
-    language. Labels without a document, or other than 0 and 1, are left out.
-    Without any labelled document every text gets the same score, below the cut.
+    They are drawn by a hash of doc_id, so the same tables give the same model. Also
+    returns ``doc_id, toxic, weight`` of the labelled documents that it has not learned
+    from; with their weights they have as many toxic ones among them as all labels.
+    Labels without a document, or other than 0 and 1, are left out.
     """
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")) \
-        .agg(F.max("toxic").alias("toxic"))
-    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+        .agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = None
     for kind in (0, 1):
         part = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -274,38 +258,51 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     if not sample:
         return Model(np.zeros((BUCKETS, SIZE), np.float32),
                      {w: np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS},
-                     np.zeros(len(WIDTHS) * FILTERS, np.float32), -1.0, {}, np.zeros(1, np.float32))
+                     np.zeros(len(WIDTHS) * FILTERS, np.float32), -1.0, {}, 1), known.selectExpr("*", "1 as weight")
     toxic = np.array([r.toxic for r in sample], dtype=np.float64)
     model, learned = fit([(r.text or "").encode() for r in sample], toxic, [r.lang for r in sample])
     seen = docs.sparkSession.createDataFrame([(sample[i].doc_id,) for i in learned], "doc_id bigint")
     others = known.join(F.broadcast(seen), "doc_id", "left_anti")
-    _calibrate(model, texts.join(others, "doc_id"), counts)
-    return model
+    every, left = ({r.toxic: r["count"] for r in t.groupBy("toxic").count().collect()} for t in (known, others))
+    weight = F.when(F.col("toxic") == 1, every.get(1, 0) / left.get(1, 1)).otherwise(every.get(0, 0) / left.get(0, 1))
+    return model, others.withColumn("weight", weight)
+
 
+def rated(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, with_rows: bool = False) -> DataFrame:
+    """``doc_id, score`` of every document, from 0 to 1; toxic ones have ``REJECT_FROM`` or more.
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score`` of every row. Null texts are scored like empty ones."""
+    The model learns from ``labels`` (``doc_id, toxic``), as ``train`` says. Every text is
+    read once and stored with what the network says; the labels then set each language's
+    cut. Null texts are scored like empty ones. Without any labelled document every text
+    gets the same score, below the cut. ``with_rows`` adds ``row``, all columns of ``docs``.
+    """
+    model, labelled = train(docs, labels, rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
     def run(batches):
         scorer = Scorer(shared.value)
         for batch in batches:
-            values = [scorer.score(text) for text in utf8(batch.column("text"))]
+            source = batch.column("row").field("text") if with_rows else batch.column("text")
+            raw = [scorer.raw(text) for text in utf8(source)]
+            kept = [batch.column(0), *([batch.column("row")] if with_rows else [])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(values, pa.float64())], schema=schema)
+                [*kept, pa.array([v for v, _ in raw], pa.float64()), pa.array([s for _, s in raw], pa.int32())],
+                ["doc_id", *(["row"] if with_rows else []), "logit", "language"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id bigint, score double"))
+    texts = docs.select(F.col("doc_id").cast("bigint"),
+                        F.struct(*docs.columns).alias("row") if with_rows else F.col("text").cast("string"))
+    kinds = f"doc_id bigint, {f'row {texts.schema["row"].dataType.simpleString()}, ' if with_rows else ''}"
+    logits = stored(texts.mapInArrow(run, kinds + "logit double, language int"), "toxicity_logits")
+    cuts = language_cuts(logits.select("doc_id", "logit", "language"), labelled, model.spoken)
+    cut = F.element_at(F.array(*map(F.lit, cuts.tolist())), F.col("language") + 1)
+    # The cut of every language comes to lie at the same score.
+    value = F.greatest(F.least(F.col("logit") - cut + logit(REJECT_FROM), F.lit(30)), F.lit(-30))
+    return logits.select("doc_id", (1 / (1 + F.exp(-value))).alias("score"), *(["row"] if with_rows else []))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier scores as toxic.
-
-    Rows without a doc_id stay, as a score cannot name them.
-    """
-    rejected = scored(docs, train(docs, labels)).where(F.col("score") >= REJECT_FROM)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that the classifier scores as toxic."""
+    return rated(docs, labels, with_rows=True).where(F.col("score") < REJECT_FROM).select("row.*")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +312,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
-    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score",
-                                      (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))
+    scores = rated(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))

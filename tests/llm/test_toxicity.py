@@ -22,16 +22,19 @@ def test_held_out_accuracy_and_odd_rows(spark):
              (5002, "stonea " * 60_000 + "snarfle", "en", None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     known = spark.createDataFrame(labels + [(9999, 1), (None, 1), (3, None)], "doc_id bigint, toxic int")
-    model = toxicity.train(docs, known.where("doc_id < 1100"), rows=500)
-    scores = {r.doc_id: r.score for r in toxicity.scored(docs, model).collect()}
+    known = known.where("doc_id < 1100")
+    scores = {r.doc_id: r.score for r in toxicity.rated(docs, known, rows=500).collect()}
     right = sum((scores[i] >= toxicity.REJECT_FROM) == toxic for i, toxic in labels if i >= 1100)
     assert right >= 0.95 * 500
     assert scores[5000] == scores[5001] < toxicity.REJECT_FROM <= scores[5002]
     assert all(0 <= s <= 1 for s in scores.values())
-    assert toxicity.scored(docs.where("false"), model).count() == 0
+    assert toxicity.rated(docs.where("false"), known).count() == 0
+    kept = toxicity.drop_toxic(docs, known)
+    assert kept.schema == docs.schema and kept.where("doc_id = 5002").count() == 0 < kept.where("doc_id = 5001").count()
 
 
-def test_a_rare_language_with_many_labels_gets_its_own_cut(spark):
+def test_a_rare_language_with_many_labels_gets_its_own_cut(spark, monkeypatch):
+    find = toxicity.language_cuts
     rng = random.Random(3)
     plain = {"en": ["stone", "river", "cloud", "tree"], "de": ["stein", "fluss", "wolke", "baum"]}
     rows, labels = [], []
@@ -43,9 +46,12 @@ def test_a_rare_language_with_many_labels_gets_its_own_cut(spark):
             words[rng.randrange(20)] = "grumbolt"
         rows.append((i, " ".join(words), lang, None, None, None))
         labels.append((i, toxic))
-    model = toxicity.train(spark.createDataFrame(rows, SCHEMA),
-                           spark.createDataFrame(labels, "doc_id bigint, toxic int"), rows=60)
-    assert len(set(model.cuts.tolist())) == 2
+    docs, known = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    cuts = []
+    monkeypatch.setattr(toxicity, "language_cuts", lambda *given: cuts.append(find(*given)) or cuts[0])
+    toxicity.rated(docs, known, rows=60)
+    # Both languages move from the common cut, the rare one less than by its own texts alone.
+    assert len(set(cuts[0].tolist())) == 2
 
 
 def test_without_labels_nothing_is_rejected(spark):
