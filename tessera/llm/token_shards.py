@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,7 +152,8 @@ def encoder(path: str) -> ChunkCache:
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
         text = "".join(chunks)
-        if text.count(" ") == len(chunks):  # the blanks show where each chunk begins
+        # Blanks show where each chunk begins, if they stand nowhere else.
+        if text.count(" ") == len(chunks) and all(chunk[0] == " " for chunk in chunks):
             (found,) = tool.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4")
             starts, packed = 4 * np.flatnonzero(opens_word[ids]), ids.tobytes()
@@ -166,51 +168,58 @@ def encoder(path: str) -> ChunkCache:
 def write_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Write the ids of all texts, each followed by id 0, in ascending doc_id.
 
-    Returns ``doc_id, path, first, n_tokens``: the file and the place in it where
-    each document's ids start. Null texts count as empty. Files hold whole
-    documents. A repeated task writes to new names, and only files of finished
-    tasks are listed.
+    Returns ``doc_id, path, first, n_tokens, start``: the file, the place in it where
+    each document's ids start, and how many ids all documents before it have. Null
+    texts count as empty, and rows with the same doc_id follow each other in any
+    order. Files hold whole documents. A repeated task writes to new names, and only
+    files of finished tasks are listed.
     """
     path = vocabulary or vocabulary_path()
     folder = new_work_dir(docs.sparkSession, "tokens")
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
     schema = pa.schema([("doc_id", pa.int64()), ("path", pa.string()), ("first", pa.int64()),
-                        ("n_tokens", pa.int64())])
+                        ("n_tokens", pa.int64()), ("part", pa.int32()), ("place", pa.int64())])
     end = np.array([END_ID], dtype="<u4").tobytes()
 
-    def write(held: list[tuple[int, bytes]]) -> Iterator[tuple]:
+    def write(held: list[tuple[int, bytes]], before: int) -> Iterator[tuple]:
         store, root = FileSystem.from_uri(folder)
         name, first = f"{uuid.uuid4().hex}.tokens", 0
         ids = np.frombuffer(b"".join(ids for _, ids in held), dtype="<u4")
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             out.write(WaveletMatrix.build(ids).to_bytes())
         for doc, ids in held:
-            yield doc, f"{folder}/{name}", first, len(ids) // 4
+            yield doc, f"{folder}/{name}", first, len(ids) // 4, TaskContext.get().partitionId(), before + first
             first += len(ids) // 4
 
     def rows(batches) -> Iterator[tuple]:
-        encode, held, size = encoder(path), [], 0
+        encode, held, size, before = encoder(path), [], 0, 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
                 held.append((doc.as_py(), encode(text.as_py() or "") + end))
                 size += len(held[-1][1]) // 4
                 if size >= FILE_TOKENS:
-                    yield from write(held)
-                    held, size = [], 0
+                    yield from write(held, before)
+                    held, size, before = [], 0, before + size
         if held:
-            yield from write(held)
+            yield from write(held, before)
 
     ordered = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    return stored(ordered.mapInArrow(lambda batches: batches_of(rows(batches), schema),
-                                     "doc_id bigint, path string, first bigint, n_tokens bigint"),
-                  "token-places")
+    places = stored(ordered.mapInArrow(lambda batches: batches_of(rows(batches), schema),
+                                       "doc_id bigint, path string, first bigint, n_tokens bigint, "
+                                       "part int, place bigint"), "token-places")
+    # Parts are in the order of doc_id, and there are only as many as tasks.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = places.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return places.join(F.broadcast(before), "part").select(
+        "doc_id", "path", "first", "n_tokens", (F.col("before") + F.col("place")).alias("start"))
 
 
 def read_tokens(places: DataFrame) -> DataFrame:
-    """``doc_id, path, first, ids`` of all documents listed; ids are packed as
+    """``doc_id, path, start, ids`` of all documents listed; ids are packed as
     little-endian unsigned 32-bit integers. Each file is read once."""
-    schema = pa.schema([("doc_id", pa.int64()), ("path", pa.string()), ("first", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("path", pa.string()), ("start", pa.int64()),
                         ("ids", pa.binary())])
 
     def rows(batches) -> Iterator[tuple]:
@@ -221,20 +230,15 @@ def read_tokens(places: DataFrame) -> DataFrame:
                     ids = WaveletMatrix.from_bytes(file.read()).tokens()
                 for doc in docs.as_py():
                     own = ids[doc["first"]:doc["first"] + doc["n_tokens"]]
-                    yield doc["doc_id"], path, doc["first"], own.astype("<u4").tobytes()
+                    yield doc["doc_id"], path, doc["start"], own.astype("<u4").tobytes()
 
-    return (spread(places, "path").groupBy("path").agg(F.collect_list(F.struct("doc_id", "first", "n_tokens")).alias("docs"))
+    return (spread(places, "path").groupBy("path")
+            .agg(F.collect_list(F.struct("doc_id", "first", "n_tokens", "start")).alias("docs"))
             .mapInArrow(lambda batches: batches_of(rows(batches), schema, weight=lambda row: len(row[3])),
-                        "doc_id bigint, path string, first bigint, ids binary"))
+                        "doc_id bigint, path string, start bigint, ids binary"))
 
 
 def token_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids and check each one's place and content."""
-    places = write_tokens(read_table(spark, tables_dir, "documents"))
-    files = places.groupBy("path").agg(F.min("doc_id").alias("least"), F.sum("n_tokens").alias("size"))
-    earlier = Window.orderBy("least", "path").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("path", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return (read_tokens(places).join(files, "path")
-            .select("doc_id", (F.col("before") + F.col("first")).alias("start"),
-                    (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-                    F.crc32("ids").alias("ids_crc32")))
+    return read_tokens(write_tokens(read_table(spark, tables_dir, "documents"))).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
