@@ -35,6 +35,12 @@ def monthly_runs(year: int = 2025) -> list[_dt.datetime]:
     return runs + [_dt.datetime(year + 1, 1, 1)]
 
 
+def landing_runs(raw: DataFrame) -> list[_dt.datetime]:
+    """One run for each month in which rows landed, at the first instant of the next."""
+    month = F.add_months(F.trunc("_loaded_at", "month"), 1).cast("timestamp_ntz").alias("run_ts")
+    return sorted(r.run_ts for r in raw.select(month).distinct().collect() if r.run_ts)
+
+
 def run_index(ts: Column, runs: list[_dt.datetime]) -> Column:
     """1-based index of the first run strictly later than ``ts``; null if none."""
     expr = None
@@ -45,9 +51,9 @@ def run_index(ts: Column, runs: list[_dt.datetime]) -> Column:
 
 
 def run_time(idx: Column, runs: list[_dt.datetime]) -> Column:
-    """The run time of a 1-based run index."""
+    """The run time of a 1-based run index; null for 0, what stood before the runs."""
     arr = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
-    return F.when(idx.isNotNull(), F.element_at(arr, idx.cast("int")))
+    return F.when(idx > 0, F.element_at(arr, idx.cast("int")))
 
 
 def scd_id(key: str, valid_from: str = "valid_from") -> Column:
@@ -61,7 +67,8 @@ def _same(a: list[Column], b: list[Column]) -> Column:
 
 def states_by_run(events: DataFrame, key: str, payload: list[str],
                   runs: list[_dt.datetime],
-                  order_cols: list[str] | None = None) -> DataFrame:
+                  order_cols: list[str] | None = None,
+                  latest: DataFrame | None = None) -> DataFrame:
     """The latest event per key as seen by each run at which it changed.
 
     ``events`` are valid typed events with ``_loaded_at``; run k sees events
@@ -69,6 +76,10 @@ def states_by_run(events: DataFrame, key: str, payload: list[str],
     latest event is not a delete) and the payload columns of that event.
     Only runs at which a key received events produce a row: at other runs
     its source row is unchanged, so a snapshot does nothing to it.
+
+    ``latest`` holds the latest event per key before these runs, deletes
+    included; only keys with new events are compared with it, so an event that
+    lands late finds the newer one it must not replace.
     """
     order_cols = order_cols or ["_commit_ts", "_seq", "_loaded_at"]
     body = [c for c in payload if c != key and c not in order_cols]
@@ -81,12 +92,33 @@ def states_by_run(events: DataFrame, key: str, payload: list[str],
                      .where(F.col("_run").isNotNull())
                      .repartition(key)
                      .groupBy(key, "_run").agg(F.max(packed).alias("_w")))
+    if latest is not None:
+        touched = latest.join(per_run.select(key).distinct(), key, "left_semi")
+        per_run = per_run.unionByName(touched.select(key, F.lit(0).alias("_run"), packed.alias("_w")))
     upto = Window.partitionBy(key).orderBy("_run").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     seen = per_run.withColumn("_s", F.max("_w").over(upto))
-    return seen.select(key, "_run",
-                       not_delete("_s._op").alias("_present"),
-                       *[F.col("_s").getField(c).alias(c) for c in body if c != "_op"])
+    return seen.where(F.col("_run") > 0).select(
+        key, "_run", not_delete("_s._op").alias("_present"),
+        *[F.col("_s").getField(c).alias(c) for c in body if c != "_op"])
+
+
+def extend_history(history: DataFrame | None, states: DataFrame, key: str, columns: list[str],
+                   tracked: list[str], runs: list[_dt.datetime], close_on_delete: bool = True) -> DataFrame:
+    """A stored history carried on with further runs.
+
+    ``states`` comes from :func:`states_by_run`. Open versions take part as what
+    stood before the runs; of the stored rows only their ``valid_to`` can change.
+    """
+    if history is None:
+        return history_over_runs(states, key, columns, tracked, runs, close_on_delete)
+    touched = current(history).join(states.select(key).distinct(), key, "left_semi")
+    before = touched.select(*columns, F.lit(0).alias("_run"), F.lit(True).alias("_present"))
+    versions = history_over_runs(before.unionByName(states), key, columns, tracked, runs, close_on_delete)
+    ended = versions.where(F.col("valid_from").isNull()).select(key, F.col("valid_to").alias("_end"))
+    kept = (history.join(ended, key, "left").withColumn("valid_to", F.coalesce("valid_to", "_end"))
+                   .select(*columns, *HISTORY_COLUMNS))
+    return kept.unionByName(versions.where(F.col("valid_from").isNotNull()))
 
 
 def history_over_runs(states: DataFrame, key: str, columns: list[str],
@@ -168,6 +200,18 @@ def scd_id_for(key: str, ts: Column) -> Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), ts.cast("string")))
 
 
+def join_as_of(rows: DataFrame, ts: str, versions: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Add columns (version column -> new name) of the version in force at ``ts``, else null.
+
+    A key has at most one version per run, so the join on the key stays small.
+    """
+    v = versions.select(F.col(key).alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+                        *[F.col(c).alias(name) for c, name in columns.items()])
+    in_force = (F.col(key) == F.col("_key")) & (F.col("_from") <= F.col(ts)) \
+        & (F.col("_to").isNull() | (F.col(ts) < F.col("_to")))
+    return rows.join(v, in_force, "left").drop("_key", "_from", "_to")
+
+
 def current(history: DataFrame) -> DataFrame:
     """Open versions."""
     return history.where(F.col("valid_to").isNull())

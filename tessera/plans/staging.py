@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.bronze import bronze_from_raw, bronze_set
@@ -12,23 +12,31 @@ from tessera.sources.tables import read_raw
 NET_PAY_RATE = "0.92"
 
 
+def filled_line_total() -> Column:
+    """The line total, where missing quantity x unit price."""
+    return F.coalesce(F.col("line_total"), (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)"))
+
+
+def filled_net_pay() -> Column:
+    """Net pay, where missing a fixed share of gross pay."""
+    computed = F.round(F.col("gross_pay") * F.lit(NET_PAY_RATE).cast("decimal(3,2)"), 4)
+    return F.coalesce(F.col("net_pay"), computed.try_cast("decimal(18,4)"))
+
+
 def stage_order_items(items: DataFrame) -> DataFrame:
     """Order lines with a missing line total filled from quantity x unit price."""
-    computed = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)")
     return items.select("order_item_id", "order_id", "product_id", "quantity",
                         "unit_price",
-                        F.coalesce(F.col("line_total"), computed).alias("line_total"),
+                        filled_line_total().alias("line_total"),
                         "_commit_ts", "_source_db")
 
 
 def stage_payroll_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Payroll lines with net pay filled, plus their run's month and status."""
-    computed = F.round(F.col("gross_pay") * F.lit(NET_PAY_RATE).cast("decimal(3,2)"), 4) \
-        .try_cast("decimal(18,4)")
     run_info = runs.select("run_id", "run_month", F.col("status").alias("run_status"))
     return (lines.join(run_info, "run_id", "left")
                  .select("line_id", "run_id", "employee_id", "gross_pay",
-                         F.coalesce(F.col("net_pay"), computed).alias("net_pay"),
+                         filled_net_pay().alias("net_pay"),
                          "run_month", "run_status", "_commit_ts"))
 
 

@@ -24,6 +24,13 @@ def saved(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that may not have been written yet."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if files.exists(place) else None
+
+
 def appended(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Add rows to a table that may exist already."""
     _by_folder(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(f"{folder}/{name}")
