@@ -8,6 +8,8 @@ a run again changes nothing, and what a run has posted stays as it was.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,20 +40,20 @@ class Refresh:
         if table not in self._states:
             s = spec(table)
             events = routing.typed_events(self.raw, s).where(F.col(s.key).isNotNull())
-            before = self.ledger.before(f"latest/{table}")
+            before = self.ledger.before(f"bronze/{table}")
             self._states[table] = self.ledger.save(
                 history.states_by_run(events, s.key, version_columns(table), self.runs, latest=before), f"states/{table}")
             rows = events if before is None else events.unionByName(before)
-            latest = self.ledger.save(merge.latest_per_key(rows, s.key, EVENT_ORDER), f"latest/{table}")
-            self.bronze[table] = self.ledger.save(
-                latest.where(merge.not_delete()).select(*s.columns, *BRONZE_META), f"bronze/{table}")
+            # Deleted keys stay in the table, marked by their operation, for events that land late.
+            latest = self.ledger.save(merge.latest_per_key(rows, s.key, EVENT_ORDER), f"bronze/{table}")
+            self.bronze[table] = latest.where(merge.not_delete()).select(*s.columns, *BRONZE_META)
         return self._states[table]
 
     def history(self, table: str, every_change: bool = False) -> DataFrame:
         """Carry on the history of a table; with ``every_change`` a version for each new row,
         which gives the table as it stood at any run."""
         key, columns = spec(table).key, version_columns(table)
-        tracked, closes = ([c for c in columns if c != key], True) if every_change else \
+        tracked, closes = ([c for c in spec(table).columns if c != key], True) if every_change else \
             (list(HISTORIES[table].tracked), HISTORIES[table].close_on_delete)
         name = f"{'changes' if every_change else 'history'}/{table}"
         return self.ledger.save(history.extend_history(self.ledger.before(name), self.states(table), key, columns,
@@ -224,3 +226,62 @@ def refresh_domain_inventory(spark: SparkSession, tables_dir: str, out: str | No
     return job.ledger.all_rows("summary").select(
         "run_ts", *groups, "wh_code", "sku_code", "net_quantity", "unit_cost",
         (F.col("net_quantity") * F.col("unit_cost")).cast("decimal(38,4)").alias("position_value"))
+
+
+SALES_TABLES = ["categories", "customers", "products", "orders", "order_items"]
+
+
+def exported_changes(job: Refresh, table: str) -> DataFrame:
+    """New, changed and gone rows of a table at each run, with the row as JSON.
+
+    A version that begins where another ends is a change; one that ends without a
+    successor was deleted, and is exported as it was last.
+    """
+    s = spec(table)
+    by_key = Window.partitionBy(s.key).orderBy("valid_from")
+    rows = job.history(table, every_change=True).select(
+        "*", F.lag("valid_to").over(by_key).alias("_ended"), F.lead("valid_from").over(by_key).alias("_next"))
+    fields = F.struct(*[F.col(f.column).alias(f.source) for f in s.fields])
+    kept = [F.lit(s.source_table).alias("_table"), F.col(s.key).alias("key_id")]
+    v = F.to_json(fields, {"ignoreNullFields": "false"}).alias("v")
+    came = rows.where(job.run_number("valid_from") > 0).select(
+        F.col("valid_from").alias("run_ts"), *kept,
+        F.when(F.col("_ended") == F.col("valid_from"), "U").otherwise("I").alias("_op"), v)
+    gone = rows.where((job.run_number("valid_to") > 0) & ~F.col("_next").eqNullSafe(F.col("valid_to"))).select(
+        F.col("valid_to").alias("run_ts"), *kept, F.lit("D").alias("_op"), v)
+    return came.unionByName(gone)
+
+
+def export_sales_changes(spark: SparkSession, tables_dir: str, out: str | None = None, tables: str = "*") -> DataFrame:
+    """All rows of the sales tables at the first run, then the net changes of each run.
+
+    Applying the exports in order rebuilds the tables. ``tables`` is a pattern for the
+    names of the source tables. Files lie in folders by table and date.
+    """
+    job = Refresh(spark, tables_dir, "export_sales_changes", out)
+    if job.runs:
+        chosen = [t for t in SALES_TABLES if fnmatchcase(spec(t).source_table, tables)]
+        changes = union_all([exported_changes(job, t) for t in chosen])
+        job.ledger.save(changes.withColumn("run_date", F.to_date("run_ts")), "exports", ("_table", "run_date"))
+        job.ledger.close(job.runs)
+    return job.ledger.all_rows("exports").select("run_ts", "_table", "key_id", "_op", "v")
+
+
+def sync_products_full(spark: SparkSession, tables_dir: str, out: str | None = None, also: str | None = None) -> DataFrame:
+    """A complete copy of the products for every sync, changed or not.
+
+    ``also`` names a further format to write the new copies in: csv or json.
+    """
+    job = Refresh(spark, tables_dir, "sync_products_full", out)
+    if job.runs:
+        last = F.coalesce(job.run_number("valid_to"), F.lit(len(job.runs) + 1))
+        first = F.greatest(job.run_number("valid_from"), F.lit(1))
+        # A version is part of every copy made while it held.
+        copies = (job.history("products", every_change=True).where(first < last)
+                  .withColumn("_run", F.explode(F.sequence(first, last - 1))))
+        fresh = job.ledger.save(copies.select(history.run_time(F.col("_run"), job.runs).alias("synced_at"),
+                                              *spec("products").columns), "copies")
+        if also:
+            fresh.write.format(also).mode("append").save(f"{job.ledger.folder}/copies_{also}")
+        job.ledger.close(job.runs)
+    return job.ledger.all_rows("copies")

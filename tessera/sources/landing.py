@@ -11,13 +11,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key_desc
 from tessera.sources import outputs
-from tessera.sources.tables import write_layer
+from tessera.sources.tables import read_table, write_layer
 
 
 # ------------------------------------------------------------ cursor extract
@@ -143,3 +144,31 @@ INCREMENTAL_EXTRACT_SQL = """
 SELECT *, '2026-01-01' AS ingest_date FROM lake_orders
 WHERE updated_at > TIMESTAMP '2025-07-01 00:00:00'
 """
+
+
+# ------------------------------------------------------- typed rows to the raw log
+
+EXPORT_TABLES = ["lake_customers", "lake_products", "lake_orders", "lake_order_items"]
+
+
+def to_envelope(rows: DataFrame, table: str, run_ts: _dt.datetime, op: str = "dms_op",
+                commit_ts: str = "dms_commit_ts") -> DataFrame:
+    """Pack typed rows of any schema into the raw log's columns, without loss.
+
+    All columns but operation and commit time go into the JSON object ``v`` under their
+    own names, so reading it with the table's schema gives the row back.
+    """
+    payload = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in (op, commit_ts)])
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return rows.select(F.to_json(payload, options).alias("v"), F.col(op).alias("_op"), F.col(commit_ts).alias("_commit_ts"),
+                       F.lit(run_ts).cast("timestamp_ntz").alias("_loaded_at"), F.lit(table).alias("_table"))
+
+
+def load_export_to_raw(spark: SparkSession, tables_dir: str, run_ts: _dt.datetime = _dt.datetime(2026, 1, 1),
+                       out: str | None = None) -> DataFrame:
+    """Append the tables of the file-only export to the raw log; returns the rows added."""
+    parts = [to_envelope(read_table(spark, tables_dir, t), t, run_ts) for t in EXPORT_TABLES]
+    rows = reduce(DataFrame.unionByName, parts)
+    outputs.appended(rows, outputs.run_folder(spark, "load_export_to_raw", out), "raw")
+    return rows

@@ -21,7 +21,7 @@ class Ledger:
     """The refreshes kept in ``folder``, and the tables of the one now being made."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+        self._spark, self.folder = spark, folder
         self._now, self._fresh = uuid.uuid4().hex[:12], {}
         listed = outputs.existing(spark, f"{folder}/runs")
         rows = [] if listed is None else listed.collect()
@@ -31,7 +31,7 @@ class Ledger:
 
     def save(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a table of this refresh and read it back."""
-        self._fresh[name] = outputs.saved(df, f"{self._folder}/{self._now}", name, partition_by)
+        self._fresh[name] = outputs.saved(df, f"{self.folder}/{self._now}", name, partition_by)
         return self._fresh[name]
 
     def before(self, name: str) -> DataFrame | None:
@@ -52,10 +52,10 @@ class Ledger:
     def close(self, runs: list[_dt.datetime]) -> None:
         """List the runs of this refresh, which makes its tables count."""
         rows = self._spark.createDataFrame([(r, self._now) for r in runs], "run_ts timestamp_ntz, refresh string")
-        outputs.appended(rows.coalesce(1), self._folder, "runs")
+        outputs.appended(rows.coalesce(1), self.folder, "runs")
 
     def _read(self, name: str, refreshes: list[str]) -> DataFrame | None:
-        paths = [f"{self._folder}/{r}/{name}" for r in refreshes]
+        paths = [f"{self.folder}/{r}/{name}" for r in refreshes]
         tables = [t for t in (outputs.existing(self._spark, p) for p in paths) if t is not None]
         out = tables[0] if tables else None
         for t in tables[1:]:

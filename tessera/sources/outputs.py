@@ -7,6 +7,7 @@ opened, and a run that fails harms none.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import new_work_dir
@@ -18,17 +19,31 @@ def run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
 
 
 def saved(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a new table and read it back, so that what follows starts from its files."""
-    path = f"{folder}/{name}"
+    """Write a new table and read it back, so that what follows starts from its files.
+
+    Where an earlier run has written one, the new one gets the next number: ``name-2``.
+    """
+    path, number = f"{folder}/{name}", 1
+    while _exists(df.sparkSession, path):
+        number += 1
+        path = f"{folder}/{name}-{number}"
     _by_folder(df, partition_by).write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table that may not have been written yet."""
+    """A table that may not have been written yet, or without a row in any of its folders."""
+    try:
+        return spark.read.parquet(path) if _exists(spark, path) else None
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if files.exists(place) else None
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def appended(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
