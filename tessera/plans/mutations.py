@@ -125,6 +125,7 @@ def reprice_by_category(spark: SparkSession, tables_dir: str, out: str | None =
                            {"CategoryId": "bigint", "PctIncrease": "decimal(20,10)"})
     m = reprice(_current(spark, tables_dir, folder, "products"), reqs)
     outputs.saved(m.table, folder, "products")
+    outputs.appended(m.outcomes, folder, "reprice_outcomes")
     return m.side
 
 

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.outputs import run_folder
+from tessera.sources.outputs import existing, run_folder
+from tessera.sources.tables import read_table
 
 
 def append_log(df: DataFrame, path: str, date_col: str) -> None:
@@ -54,12 +55,12 @@ def activity_log_range(spark: SparkSession, tables_dir: str,
                        as_of: _dt.datetime | None = None, out: str | None = None) -> DataFrame:
     """CRM activities of a date range as known at a time, once per activity.
 
-    The landed log is first added to ``activity_log`` by date, so that only the
-    folders of the range are read.
+    Only the date folders of the range are read. Where ``out`` has no
+    ``activity_log`` yet, the landed log is first put there by date.
     """
-    from tessera.sources.tables import read_table
     path = f"{run_folder(spark, 'activity_log', out)}/activity_log"
-    append_log(read_table(spark, tables_dir, "crm_activity_log"), path, "activity_date")
+    if existing(spark, path) is None:
+        append_log(read_table(spark, tables_dir, "crm_activity_log"), path, "activity_date")
     return read_log(spark, path, "activity_date", start, end, "activity_ts", as_of,
                     "activity_id").select(*ACTIVITY_COLUMNS)
 

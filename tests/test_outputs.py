@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.plans import bronze, checks, lake, mutations
-from tessera.sources import landing
+from tessera.sources import landing, logs
 
 
 def keys(df, column):
@@ -63,3 +63,21 @@ def test_an_extract_saves_the_cursor_of_the_next(spark, sf01, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/orders").count() == rows.count()
     again = landing.incremental_extract(spark, sf01, last_max=cursor, out=str(tmp_path))
     assert again.count() == 0
+
+
+@pytest.mark.parametrize("job, journal", [
+    (mutations.append_order_lines, "order_items"), (mutations.insert_stock_orders, "stock_movements"),
+    (mutations.update_prices, "price_history"), (mutations.log_rejections, "audit_log"),
+    (mutations.reprice_by_category, "reprice_outcomes")])
+def test_jobs_run_again_in_the_same_folder(spark, sf01, tmp_path, job, journal):
+    journals = []
+    for _ in range(2):
+        job(spark, sf01, out=str(tmp_path))
+        journals.append(spark.read.parquet(f"{tmp_path}/{journal}").count())
+    assert journals[1] == 2 * journals[0] > 0
+
+
+def test_reading_the_activity_log_adds_nothing(spark, sf001, tmp_path):
+    counts = {logs.activity_log_range(spark, sf001, out=str(tmp_path)).count() for _ in range(3)}
+    assert len(counts) == 1
+    assert spark.read.parquet(f"{tmp_path}/activity_log").count() == spark.read.parquet(f"{sf001}/crm_activity_log.parquet").count()
