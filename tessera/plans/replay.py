@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tessera.operators import merge, routing
 from tessera.operators.merge import EPOCH
 from tessera.session import new_work_dir
+from tessera.sources import outputs
 from tessera.sources.tables import read_raw
 from tessera.specs import BRONZE_META, TableSpec, spec
 
@@ -73,10 +74,9 @@ def replay_sequential(spark: SparkSession, events: DataFrame, s: TableSpec,
     batches and continues from the last one, so replaying a committed batch
     changes nothing.
     """
-    from tessera.streaming.consumers import _exists
     manifest = f"{work_dir}/manifest"
     done = {}
-    if _exists(spark, manifest):
+    if outputs.exists(spark, manifest):
         done = {r["batch"]: r for r in spark.read.parquet(manifest).collect()}
     batches = [r[0] for r in events.select("_batch").distinct().orderBy("_batch").collect()]
     state, mark = None, EPOCH

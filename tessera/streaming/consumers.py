@@ -2,9 +2,10 @@
 
 :func:`consume` reads the raw change table as a file stream and runs a
 consumer on each micro-batch with ``foreachBatch``.  The consumer keeps the
-events it has consumed as state between batches; both its output and the
-newly consumed events are written to folders named by batch id, so a retried
-batch overwrites its own output (idempotent) and a restarted query resumes
+events it has consumed as state between batches, in buckets of the key, so a
+batch reads only the buckets of its own keys.  Output and newly consumed
+events are written to folders named by batch id, so a retried batch
+overwrites its own (idempotent) and a restarted query resumes
 from its checkpoint with the state of the committed batches.  ``availableNow`` runs only when
 there is unread data; ``processingTime`` gives the periodic schedule.
 """
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
-from tessera.sources.tables import table_path
+from tessera.sources import outputs
+from tessera.sources.tables import read_raw, table_path
 from tessera.specs import spec
 from tessera.streaming import changes as ch
+from tessera.streaming.state import KeyedState
 
 
 def raw_stream(spark: SparkSession, tables_dir: str, name: str = "cdc_raw",
@@ -30,52 +33,40 @@ def raw_stream(spark: SparkSession, tables_dir: str, name: str = "cdc_raw",
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, hpath = _file_system(spark, path)
-    if fs.getFileStatus(hpath).isDirectory():
+    files, place = outputs.store(spark, path)
+    if files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     folder, _, name = path.rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or "/")
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The store that holds a path, local or named by a URI, and the path in it."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
-    return fs.exists(hpath)
-
-
 def consume(stream: DataFrame, table: str, rows: Callable[[DataFrame], DataFrame],
-            work_dir: str, trigger: dict | None = None) -> str:
+            work_dir: str, trigger: dict | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Run a change-stream consumer until the available input is processed.
 
-    State is the log of consumed events, one folder per batch.  A batch drops
+    State is the log of consumed events, kept by key.  A batch drops
     events already consumed, orders its new events together
     with the consumed events of the same keys, and emits output for the new
     events only; output and new events are written under the batch id, so a
-    retried batch overwrites its own folders.  Returns the output folder.
+    retried batch overwrites its own folders.  ``partition_by`` deals a batch's
+    output into folders.  Returns the output folder.
     """
-    spark = stream.sparkSession
-    out_root, log_root = f"{work_dir}/out", f"{work_dir}/consumed"
+    key = spec(table).key
+    out_root = f"{work_dir}/out"
+    consumed = KeyedState(stream.sparkSession, f"{work_dir}/consumed", key)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if _exists(spark, log_root):
-            prior = (spark.read.parquet(log_root)
-                          .where(F.col("batch") < batch_id).drop("batch"))
-        arrived = ch.distinct_events(batch, table)
+        arrived = ch.distinct_events(batch, table).persist()
+        prior = consumed.of(arrived, batch_id)
         if prior is not None:
             # Only the consumed events of keys in this batch matter to it.
-            key = spec(table).key
             prior = prior.join(arrived.select(key).distinct(), key, "left_semi")
         events = ch.unseen(arrived, table, prior).persist()
-        rows(ch.change_stream(events, table, prior)).write.mode("overwrite") \
-            .parquet(f"{out_root}/batch={batch_id}")
-        events.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
+        (outputs.by_folder(rows(ch.change_stream(events, table, prior)), partition_by)
+            .write.mode("overwrite").partitionBy(*partition_by).parquet(f"{out_root}/batch={batch_id}"))
+        consumed.keep(events, batch_id)
         events.unpersist()
+        arrived.unpersist()
 
     query = (stream.writeStream.foreachBatch(run_batch)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -135,14 +126,16 @@ def audit_stock_movements(spark: SparkSession, tables_dir: str,
                 ch.new_movement_rows, trigger)
 
 
-def erp_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field-level employee change log: changed fields as old/new text."""
-    return _run(spark, tables_dir, "erp_field_changes", "employees", ch.field_change_rows)
-
+def erp_field_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Field-level employee change log: changed fields as old/new text.
 
-def write_field_changes(rows: DataFrame, path: str) -> None:
-    """Append the field log partitioned by audit date."""
-    rows.write.mode("append").partitionBy("audit_date").parquet(path)
+    The log lies in folders by audit date. Run again in the same folder, the job goes on
+    from its checkpoint and adds the changes that have arrived since.
+    """
+    folder = outputs.run_folder(spark, "erp_field_changes", out)
+    log = consume(raw_stream(spark, tables_dir), "employees", ch.field_change_rows, folder, partition_by=("audit_date",))
+    schema = audit_changes_batch(read_raw(spark, tables_dir), "employees", ch.field_change_rows).schema
+    return spark.read.schema(schema).parquet(log).select(*schema.names)
 
 
 def audit_changes_batch(raw: DataFrame, table: str,

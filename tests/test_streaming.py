@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_raw
 from tessera.streaming import changes as ch
 from tessera.streaming import consumers, feeds
+from tessera.streaming.state import KeyedState
 
 
 def test_stream_consumer_equals_batch_and_restart_adds_nothing(spark, sf001):
@@ -89,3 +90,49 @@ def test_late_event_in_later_batch_gets_its_true_before_image(spark):
                   json.loads(r.old_payload)["Status"] if r.old_payload else None)
                  for r in out.collect())
     assert got == [("A", "INSERT", None), ("A", "UPDATE", "A"), ("B", "UPDATE", "A"), ("C", "UPDATE", "A")]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark):
+    kept = KeyedState(spark, f"{tempfile.mkdtemp(prefix='state-')}/orders", "id", buckets=16)
+    rows = spark.range(200).withColumn("n", F.col("id") * 2)
+    assert kept.of(rows, 0) is None
+    kept.keep(rows, 0)
+    kept.keep(rows.limit(0), 1)
+    one = kept.of(rows.where("id = 7"), 2)
+    bucket = {path.split("bucket=")[1].split("/")[0] for path in one.inputFiles()}
+    assert len(bucket) == 1 and one.columns == ["id", "n"]
+    assert 1 <= one.count() < 60 and one.where("id = 7").collect() == [(7, 14)]
+    assert kept.of(rows, 2).count() == 200
+    # A retried batch does not see, and replaces, what its first try kept.
+    assert kept.of(rows, 0).count() == 0
+    kept.keep(rows, 0)
+    again = KeyedState(spark, kept.folder, "id", "second", buckets=4)
+    assert again.buckets == 16 and again.of(rows, 0).count() == 200
+
+
+def test_a_second_stream_adds_to_the_landed_rows(spark, sf001):
+    work = tempfile.mkdtemp(prefix="land-")
+    raw = read_raw(spark, sf001).limit(40).coalesce(1).persist()
+    for part, rows in (("a", raw.limit(20)), ("b", raw)):
+        rows.write.parquet(f"{work}/{part}")
+        stream = spark.readStream.schema(raw.schema).parquet(f"{work}/{part}")
+        feeds.land_stream(stream, f"{work}/raw", f"{work}/checkpoint-{part}")
+    keys = ["_file", "v", "_op", "_commit_ts", "_seq"]
+    landed = spark.read.parquet(f"{work}/raw")
+    assert landed.count() == landed.select(keys).distinct().count() == raw.select(keys).distinct().count()
+
+
+def test_jobs_write_the_tables_that_they_change(spark, sf001):
+    out = tempfile.mkdtemp(prefix="adjust-")
+    marked = {r.run_id: r.status for r in feeds.mark_runs_adjusted(spark, sf001, out).collect()}
+    runs = spark.read.parquet(f"{out}/payroll_runs")
+    assert {r.run_id: r.status for r in runs.collect()} == marked
+    events = feeds.recalc_orders(spark, sf001, out)
+    assert feeds.recalc_orders(spark, sf001, out).exceptAll(spark.read.parquet(f"{out}/order_events")).count() == 0
+    assert spark.read.parquet(f"{out}/order_events").count() == events.count() > 0
+    last = {r.order_id: r.new_total for r in events.orderBy("batch_hour").collect()}
+    orders = spark.read.parquet(f"{out}/orders").collect()
+    assert orders and all(r.total_amount == last.get(r.order_id, r.total_amount) for r in orders)
+    log = consumers.erp_field_changes(spark, sf001, f"{out}/employees")
+    assert consumers.erp_field_changes(spark, sf001, f"{out}/employees").count() == log.count() > 0
+    assert all("audit_date=" in path for path in log.inputFiles())
