@@ -1,14 +1,21 @@
 """Find benchmark passages in training documents with spaced seeds.
 
 A seed compares some words of a short span and ignores the others, so a
-replaced word between them does not hide the passage. Every seed hit is then
-verified word by word around the hit.
+replaced word between them does not hide the passage. The seeds of documents and
+benchmark are joined by hash, and every hit is verified word by word around it:
+
+1. hash the seeds of all benchmark items and mark them in a filter of fixed size;
+2. in one pass over the documents, cut out the pieces whose seeds the filter lets by;
+3. join the seeds of these pieces with those of the items;
+4. lay piece and item side by side at each hit and count the words alike.
+
+The filter saves the join most seeds of clean text. It decides nothing: with a larger
+benchmark it lets more by, and the join sorts them out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
 
@@ -18,31 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import batches_of, utf8
+from tessera.llm.storage import passing, stored
 from tessera.llm.words import mixed, powers, word_hashes
 from tessera.sources.tables import read_table
 
 MASKS = ("11101011", "110100111", "1011001101")
 WINDOW_WORDS = 13
 LEAST_ALIKE = 0.8
-BLOCK_WORDS = 1_000_000
-FILTER_BITS = 22
+# Size of the filter, of which every task holds a copy (8 MiB). It is half full at some
+# eight million benchmark words.
+FILTER_BITS = 26
+# Long stretches of hits are cut into pieces that begin within so many words.
+PIECE_WORDS = 4096
 # Letters and digits stay, A-Z in lower case; other ASCII characters part words.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
-@dataclass
-class Seeds:
-    """Benchmark items and the hashes of all their seeds, sorted."""
-
-    items: list[int]
-    words: list[np.ndarray]
-    masks: list[str]
-    hashes: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
-    filter: np.ndarray
-
-
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """One hash for each position where the mask fits into the text."""
     count = len(words) - len(mask) + 1
@@ -71,47 +69,75 @@ def masks_for(count: int) -> tuple[str, ...]:
                  for ignored in combinations(range(replaced + 2), replaced) if count)
 
 
-def build_seeds(items: list[tuple[int, bytes]]) -> Seeds:
-    """Seeds of a block of items."""
-    words = [word_hashes(text.translate(FOLD))[2] for _, text in items]
-    masks = sorted({mask for w in words for mask in masks_for(len(w))})
-    parts = [(seed_hashes(w, mask), i) for mask in masks for i, w in enumerate(words)
-             if mask in masks_for(len(w))]
-    hashes = np.concatenate([h for h, _ in parts] or [np.zeros(0, np.uint64)])
-    item = np.concatenate([np.full(len(h), i) for h, i in parts] or [np.zeros(0, int)])
-    place = np.concatenate([np.arange(len(h)) for h, _ in parts] or [np.zeros(0, int)])
-    order = np.argsort(hashes, kind="stable")
-    marks = np.zeros(1 << FILTER_BITS, dtype=bool)
-    marks[hashes >> np.uint64(64 - FILTER_BITS)] = True
-    return Seeds([i for i, _ in items], words, masks, hashes[order], item[order], place[order], marks)
+def _words(column: pa.Array) -> Iterator[np.ndarray]:
+    return (word_hashes(text.translate(FOLD))[2] for text in utf8(column))
 
 
-def overlaps(words: np.ndarray, seeds: Seeds) -> dict[int, int]:
-    """For each item found in a text, the most words alike in one window.
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("item_id", pa.int64()), ("length", pa.int32()), ("item_words", pa.binary())])
+    yield from batches_of(((item.as_py(), len(words), words.tobytes()) for batch in batches
+                           for item, words in zip(batch.column("item_id"), _words(batch.column("text")))),
+                          schema, lambda row: len(row[2]))
 
-    The text and the item are laid side by side at a seed hit. They overlap if
-    some ``WINDOW_WORDS`` neighbouring words, or the whole item if it is
-    shorter, agree in at least ``LEAST_ALIKE`` of their places.
-    """
-    best: dict[int, int] = {}
-    tried = set()
-    for mask in seeds.masks:
-        hashes = seed_hashes(words, mask)
-        for at in np.flatnonzero(seeds.filter[hashes >> np.uint64(64 - FILTER_BITS)]).tolist():
-            low = np.searchsorted(seeds.hashes, hashes[at])
-            high = np.searchsorted(seeds.hashes, hashes[at], side="right")
-            for k in range(low, high):
-                item, shift = int(seeds.item[k]), at - int(seeds.place[k])
-                if (item, shift) in tried:
-                    continue
-                tried.add((item, shift))
-                alike, span = _most_alike(words, seeds.words[item], shift)
-                if alike >= LEAST_ALIKE * span:
-                    best[item] = max(best.get(item, 0), alike)
-    return {seeds.items[i]: n for i, n in best.items()}
+
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and place of each seed of the items."""
+    for batch in batches:
+        for item, data in zip(batch.column("item"), batch.column("item_words")):
+            words = np.frombuffer(data.as_py(), np.uint64)
+            for mask in masks_for(len(words)):
+                hashes = seed_hashes(words, mask)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), item.as_py(), np.int64)),
+                     pa.array(np.arange(len(hashes), dtype=np.int32))], ["hash", "item", "item_place"])
 
 
-def _most_alike(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
+def seed_filter(seeds: DataFrame) -> np.ndarray:
+    """Two marked bits for each seed hash, in words of 64 bits."""
+    bits = seeds.select(F.explode(F.array(F.shiftrightunsigned("hash", 64 - FILTER_BITS),
+                                          F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1))).alias("bit"))
+    rows = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("marks")).toArrow()
+    marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    marks[rows["at"].to_numpy()] = rows["marks"].to_numpy().view(np.uint64)
+    return marks
+
+
+def _passing(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where the filter holds both bits of a hash."""
+    def marked(bits):
+        return (marks[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+    at = np.flatnonzero(marked(hashes >> np.uint64(64 - FILTER_BITS)))
+    return at[marked(hashes[at] & np.uint64((1 << FILTER_BITS) - 1))]
+
+
+def pieces_of(words: np.ndarray, masks: list[str], marks: np.ndarray) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """The parts of a text around seeds that pass the filter, with the seeds' hashes and places.
+
+    Each part holds all windows around its seeds, so it can be judged by itself.
+    """
+    found = []
+    for mask in masks:
+        hashes = seed_hashes(words, mask)
+        at = _passing(hashes, marks)
+        found.append((at, hashes[at], np.maximum(at + len(mask) - WINDOW_WORDS, 0)))
+    at, hashes, starts = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(starts, kind="stable")
+    at, hashes, starts = at[order], hashes[order], starts[order]
+    ends = np.maximum.accumulate(np.minimum(at + WINDOW_WORDS, len(words)))
+    apart = (starts[1:] > ends[:-1]) | (starts[1:] // PIECE_WORDS != starts[:-1] // PIECE_WORDS)
+    cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(at)] if len(at) else []
+    for low, high in zip(cuts, cuts[1:]):
+        first = int(starts[low])
+        yield words[first:int(ends[high - 1])].tobytes(), hashes[low:high].view(np.int64), at[low:high] - first
+
+
+def most_alike(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
+    """The most words alike in one window, and the window's length.
+
+    The item begins at word ``shift`` of the text. A window has ``WINDOW_WORDS``
+    neighbouring words, or the whole item if that is shorter.
+    """
     span = min(WINDOW_WORDS, len(item))
     start, end = max(0, -shift), min(len(item), len(words) - shift)
     if end - start < span:
@@ -120,45 +146,53 @@ def _most_alike(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, i
     return int((same[span:] - same[:-span]).max()), span
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Seeds]:
-    """The benchmark in blocks of bounded size; one is held at a time."""
-    held, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("bigint"), F.encode(
-        F.coalesce(F.col("text").cast("string"), F.lit("")), "utf-8")).toLocalIterator()
-    for item, text in rows:
-        held.append((item, bytes(text)))
-        size += text.count(b" ") + 1
-        if size >= BLOCK_WORDS:
-            yield build_seeds(held)
-            held, size = [], 0
-    if held:
-        yield build_seeds(held)
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that agree in at least ``LEAST_ALIKE`` of the places of one window."""
+    def rows():
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in ("doc_id", "item_id", "words", "item_words", "shift"))):
+                doc, item, words, item_words, shift = (value.as_py() for value in row)
+                alike, span = most_alike(np.frombuffer(words, np.uint64), np.frombuffer(item_words, np.uint64), shift)
+                if alike >= LEAST_ALIKE * span:
+                    yield doc, item, alike
+    yield from batches_of(rows(), pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("words_alike", pa.int64())]))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All pairs of a document and a benchmark item that it holds a passage of.
 
-    Returns ``doc_id, item_id, words_alike``. Documents pass by each block of
-    the benchmark, which is small enough to be sent to every task; documents
-    are never shuffled. Words are compared without case and punctuation. Null
-    and empty texts, and items without words, match nothing.
+    Returns ``doc_id, item_id, words_alike`` (the most in one window), one row for each
+    pair of ids: rows that repeat an id count together, as do those without one. Words
+    are compared without case and punctuation. Null and empty texts, and items without
+    words, match nothing.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("words_alike", pa.int64())])
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    context = docs.sparkSession.sparkContext
-    found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, words_alike bigint")
-    for seeds in _blocks(benchmark):
-        shared = context.broadcast(seeds)
-
-        def run(batches, shared=shared):
-            rows = ((doc.as_py(), item, alike) for batch in batches
-                    for doc, text in zip(batch.column("doc_id"), utf8(batch.column("text")))
-                    for item, alike in overlaps(word_hashes(text.translate(FOLD))[2],
-                                                shared.value).items())
-            yield from batches_of(rows, schema)
-
-        found = found.union(texts.mapInArrow(run, found.schema))
-    return found
+    with passing(docs.sparkSession) as keep:
+        items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+            _items, "item_id bigint, length int, item_words binary")
+        items = keep(items.where("length > 0").withColumn("item", F.xxhash64("item_id", "item_words")), "benchmark-items")
+        seeds = keep(items.select("item", "item_words").mapInArrow(_seeds, "hash bigint, item bigint, item_place int"),
+                     "benchmark-seeds")
+        lengths = items.select(F.least("length", F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()
+        masks = sorted({mask for row in lengths for mask in masks_for(row.n)})
+        marks = docs.sparkSession.sparkContext.broadcast(seed_filter(seeds))
+
+        def cut(batches):
+            schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("hashes", pa.list_(pa.int64())),
+                                ("places", pa.list_(pa.int32()))])
+            yield from batches_of(((doc.as_py(), *piece) for batch in batches if masks
+                                   for doc, words in zip(batch.column("doc_id"), _words(batch.column("text")))
+                                   for piece in pieces_of(words, masks, marks.value)), schema, lambda row: len(row[1]))
+
+        pieces = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+            cut, "doc_id bigint, words binary, hashes array<bigint>, places array<int>")
+        # Equal pieces of one document need one look. Should two keys collide, both pairs are compared.
+        pieces = keep(pieces.withColumn("piece", F.xxhash64("doc_id", "words")), "document-pieces")
+        hits = pieces.select("piece", F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("places").alias("place"))))
+        hits = hits.join(seeds, "hash").select("piece", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+        found = (hits.join(pieces.select("piece", "doc_id", "words"), "piece").join(items, "item")
+                 .select("doc_id", "item_id", "words", "item_words", "shift")
+                 .mapInArrow(_verified, "doc_id bigint, item_id bigint, words_alike bigint"))
+        return stored(found.groupBy("doc_id", "item_id").agg(F.max("words_alike").alias("words_alike")), "benchmark-leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
