@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -60,6 +61,10 @@ class BytePairCodec:
         """Token ids as little-endian unsigned 32-bit integers."""
         return self._cache(text)
 
+    def encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed token ids of many texts, in order."""
+        return self._cache.each(texts)
+
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
         numbers = np.frombuffer(ids, dtype="<u4").tolist()
@@ -117,8 +122,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFra
 
     def run(batches):
         tool = codec(path)
-        rows = ((doc.as_py(), ids := tool.encode(text.as_py() or ""), tool.decode(ids))
-                for batch in batches for doc, text in zip(batch.column("doc_id"), batch.column("text")))
+        rows = ((doc.as_py(), ids, tool.decode(ids)) for batch in batches for doc, ids in
+                zip(batch.column("doc_id"), tool.encode_each(text.as_py() or "" for text in batch.column("text"))))
         yield from batches_of(rows, schema, weight=lambda row: 2 * len(row[1]))
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

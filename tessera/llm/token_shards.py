@@ -52,7 +52,7 @@ class WaveletMatrix:
         width = -(-len(ids) // (8 * BLOCK_BYTES)) * BLOCK_BYTES
         rows, zeros = np.zeros((digits, width), dtype=np.uint8), []
         for row, digit in enumerate(reversed(range(digits))):
-            ones = (ids >> digit) & 1 == 1
+            ones = ids & ids.dtype.type(1 << digit) != 0
             packed = np.packbits(ones)
             rows[row, :len(packed)] = packed
             low = ids[~ones]
@@ -153,7 +153,7 @@ def encoder(path: str) -> ChunkCache:
     def encode(chunks: list[str]) -> Iterator[bytes]:
         text = "".join(chunks)
         # Blanks show where each chunk begins, if they stand nowhere else.
-        if text.count(" ") == len(chunks) and all(chunk[0] == " " for chunk in chunks):
+        if text[0] == " " and text.count(" ") == len(chunks):
             (found,) = tool.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4")
             starts, packed = 4 * np.flatnonzero(opens_word[ids]), ids.tobytes()
@@ -194,8 +194,9 @@ def write_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def rows(batches) -> Iterator[tuple]:
         encode, held, size, before = encoder(path), [], 0, 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                held.append((doc.as_py(), encode(text.as_py() or "") + end))
+            texts = (text.as_py() or "" for text in batch.column("text"))
+            for doc, ids in zip(batch.column("doc_id"), encode.each(texts)):
+                held.append((doc.as_py(), ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= FILE_TOKENS:
                     yield from write(held, before)

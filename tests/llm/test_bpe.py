@@ -4,6 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tessera.llm import bpe
+from tessera.llm.chunks import ChunkCache
 
 TEXTS = [None, "", " ", "  lead", "trail  ", "a  b\n\n c\t d", "it's we'll DON'T", "café 中文 \U0001f600!",
          "x y  z", "a\x1cb \x1fc \x85d", "12 345,67", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>",
@@ -31,6 +32,17 @@ def test_cache_that_starts_anew_changes_nothing(monkeypatch):
         assert small.encode(text) == large.encode(text)
 
 
+def test_words_that_texts_share_are_encoded_together(monkeypatch):
+    calls = []
+    cache = ChunkCache(lambda chunks: calls.append(chunks) or [c.encode() for c in chunks], "|", 7)
+    texts = ["a b c", "", " b  d|x c", "a d b"]
+    want = [b"\7\0\0\0".join(part.encode() for part in text.split("|")) for text in texts]
+    assert list(cache.each(texts)) == want
+    assert [c for c in calls if c[0][0] == " " and c[0] != " "] == [[" b", " c", " b ", " d"]]
+    monkeypatch.setattr("tessera.llm.chunks.GROUP_CHARS", 1)
+    assert list(cache.each(iter(texts))) == list(map(cache, texts)) == want
+
+
 def test_undecodable_bytes_are_replaced():
     codec = bpe.codec(bpe.vocabulary_path())
     half = codec.encode("龘")[:4]
