@@ -14,7 +14,7 @@ from itertools import chain
 BEFORE_WORD = re.compile(r" (?=\S)")
 KEPT_CHUNKS = 1_000_000
 KEPT_LENGTH = 64
-GROUP_CHARS = 1 << 21
+GROUP_CHARS = 1 << 19
 
 
 class ChunkCache:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow import utf8
@@ -268,13 +268,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     return model, others.withColumn("weight", weight)
 
 
-def rated(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, with_rows: bool = False) -> DataFrame:
-    """``doc_id, score`` of every document, from 0 to 1; toxic ones have ``REJECT_FROM`` or more.
+def rated(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id, content, score`` of every document; ``content`` is the 64-bit hash of the text.
 
-    The model learns from ``labels`` (``doc_id, toxic``), as ``train`` says. Every text is
-    read once and stored with what the network says; the labels then set each language's
-    cut. Null texts are scored like empty ones. Without any labelled document every text
-    gets the same score, below the cut. ``with_rows`` adds ``row``, all columns of ``docs``.
+    Scores go from 0 to 1; toxic texts have ``REJECT_FROM`` or more. The model learns from
+    ``labels`` (``doc_id, toxic``), as ``train`` says. Every text is read once, and what the
+    network says is stored, without the text; the labels then set each language's cut. Null
+    texts are scored like empty ones. Without any labelled document every text gets the same
+    score, below the cut.
     """
     model, labelled = train(docs, labels, rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -282,27 +283,35 @@ def rated(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, with_ro
     def run(batches):
         scorer = Scorer(shared.value)
         for batch in batches:
-            source = batch.column("row").field("text") if with_rows else batch.column("text")
-            raw = [scorer.raw(text) for text in utf8(source)]
-            kept = [batch.column(0), *([batch.column("row")] if with_rows else [])]
+            raw = [scorer.raw(text) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array([v for v, _ in raw], pa.float64()), pa.array([s for _, s in raw], pa.int32())],
-                ["doc_id", *(["row"] if with_rows else []), "logit", "language"])
+                [batch.column("doc_id"), batch.column("content"),
+                 pa.array([v for v, _ in raw], pa.float64()), pa.array([s for _, s in raw], pa.int32())],
+                ["doc_id", "content", "logit", "language"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"),
-                        F.struct(*docs.columns).alias("row") if with_rows else F.col("text").cast("string"))
-    kinds = f"doc_id bigint, {f'row {texts.schema["row"].dataType.simpleString()}, ' if with_rows else ''}"
-    logits = stored(texts.mapInArrow(run, kinds + "logit double, language int"), "toxicity_logits")
+    texts = docs.select(F.col("doc_id").cast("bigint"), _content(docs).alias("content"), F.col("text").cast("string"))
+    logits = stored(texts.mapInArrow(run, "doc_id bigint, content bigint, logit double, language int"),
+                    "toxicity_logits")
     cuts = language_cuts(logits.select("doc_id", "logit", "language"), labelled, model.spoken)
     cut = F.element_at(F.array(*map(F.lit, cuts.tolist())), F.col("language") + 1)
     # The cut of every language comes to lie at the same score.
     value = F.greatest(F.least(F.col("logit") - cut + logit(REJECT_FROM), F.lit(30)), F.lit(-30))
-    return logits.select("doc_id", (1 / (1 + F.exp(-value))).alias("score"), *(["row"] if with_rows else []))
+    return logits.select("doc_id", "content", (1 / (1 + F.exp(-value))).alias("score"))
+
+
+def _content(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier scores as toxic."""
-    return rated(docs, labels, with_rows=True).where(F.col("score") < REJECT_FROM).select("row.*")
+    """``docs`` without those that the classifier scores as toxic.
+
+    Rows that share a doc_id, or have none, are each judged by their own text.
+    """
+    toxic = rated(docs, labels).where(F.col("score") >= REJECT_FROM) \
+        .select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content")).distinct()
+    same = docs["doc_id"].cast("bigint").eqNullSafe(toxic["_doc"]) & (_content(docs) == toxic["_content"])
+    return docs.join(toxic, same, "left_anti")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.llm import toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -58,3 +60,17 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = spark.createDataFrame([(1, "a", "en", None, None, None), (None, "b", None, None, None, None)], SCHEMA)
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert kept.columns == docs.columns and kept.count() == 2
+
+
+def test_texts_are_not_stored_and_rows_with_one_id_are_judged_apart(spark, monkeypatch):
+    tables, store = [], toxicity.stored
+    monkeypatch.setattr(toxicity, "stored", lambda df, name: tables.append(store(df, name)) or tables[-1])
+    # "grumbolt" stands in for an insult, made up for the test.
+    rows = [(i, "stone river " + ("grumbolt" if i % 2 else "tree"), "en", None, None, None) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id bigint, toxic int")
+    twice = [(i, text, "en", "new", None, None) for i in (900, None) for text in ("river grumbolt", "river tree")]
+    kept = toxicity.drop_toxic(spark.createDataFrame(rows + twice, SCHEMA), labels)
+    assert {(r.doc_id, r.text) for r in kept.where(F.col("source") == "new").collect()} == \
+        {(900, "river tree"), (None, "river tree")}
+    assert kept.where("source is null").count() == 200
+    assert [kind for table in tables for _, kind in table.dtypes if "string" in kind] == []
