@@ -10,10 +10,8 @@ in one step per row.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +19,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tessera.llm.arrow import batches_of
 from tessera.llm.bpe import vocabulary_path
-from tessera.llm.chunks import ChunkCache
+from tessera.llm.column_ids import encoder
 from tessera.llm.storage import spread, stored
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -33,7 +30,6 @@ from tessera.sources.tables import read_table
 FILE_TOKENS = 2_000_000
 BLOCK_BYTES = 64
 END_ID = 0
-BLANK = "\u0120"  # stands for a blank in vocabulary files
 MAGIC = b"WAVELET1"
 
 
@@ -138,33 +134,6 @@ class WaveletMatrix:
         return ids
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> ChunkCache:
-    """The tokenizers library with one vocabulary file, without padding and truncation."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tool = Tokenizer.from_file(path)
-    tool.no_padding()
-    tool.no_truncation()
-    (special,) = tool.get_added_tokens_decoder().items()
-
-    opens_word = np.zeros(1 + max(tool.get_vocab().values()), dtype=bool)
-    opens_word[[i for token, i in tool.get_vocab().items() if token.startswith(BLANK)]] = True
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        text = "".join(chunks)
-        # Blanks show where each chunk begins, if they stand nowhere else.
-        if text[0] == " " and text.count(" ") == len(chunks):
-            (found,) = tool.encode_batch_fast([text], add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4")
-            starts, packed = 4 * np.flatnonzero(opens_word[ids]), ids.tobytes()
-            yield from map(packed.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(packed)]))
-            return
-        for found in tool.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
-
-    return ChunkCache(encode, special[1].content, special[0])
-
-
 def write_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Write the ids of all texts, each followed by id 0, in ascending doc_id.
 
@@ -194,8 +163,7 @@ def write_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def rows(batches) -> Iterator[tuple]:
         encode, held, size, before = encoder(path), [], 0, 0
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch.column("text"))
-            for doc, ids in zip(batch.column("doc_id"), encode.each(texts)):
+            for doc, ids in zip(batch.column("doc_id"), encode(batch.column("text"))):
                 held.append((doc.as_py(), ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= FILE_TOKENS:
